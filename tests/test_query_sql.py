@@ -34,3 +34,37 @@ def test_matches_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     fn, sql = CASES[name]
     assert_same(fn(spark, tables_dir), sql, tables_dir)
+
+
+from shotline.plans import ledger, prepare, series, weights
+
+MORE = {
+    "standardize_shots": (prepare.standardize_shots, prepare.STANDARDIZE_SHOTS_SQL),
+    "minmax_shots": (prepare.minmax_shots, prepare.MINMAX_SHOTS_SQL),
+    "impute_mean": (prepare.impute_mean, prepare.IMPUTE_MEAN_SQL),
+    "mask_tails": (prepare.mask_tails, prepare.MASK_TAILS_SQL),
+    "quantile_fence": (prepare.quantile_fence, prepare.QUANTILE_FENCE_SQL),
+    "row_dft": (prepare.row_dft, prepare.ROW_DFT_SQL),
+    "assign_runs": (prepare.assign_runs, prepare.ASSIGN_RUNS_SQL),
+    "run_summary": (prepare.run_summary, prepare.RUN_SUMMARY_SQL),
+    "mean_per_second": (series.mean_per_second, series.MEAN_PER_SECOND_SQL),
+    "to_series": (series.to_series, series.TO_SERIES_SQL),
+    "align_series": (series.align_series, series.ALIGN_SERIES_SQL),
+    "segment_means": (series.segment_means, series.SEGMENT_MEANS_SQL),
+    "regularize_index": (series.regularize_index, series.REGULARIZE_INDEX_SQL),
+    "rolling_sequences": (series.rolling_sequences, series.ROLLING_SEQUENCES_SQL),
+    "unroll_windows": (series.unroll_windows, series.UNROLL_WINDOWS_SQL),
+    "clean_ledger": (ledger.clean_ledger, ledger.CLEAN_LEDGER_SQL),
+    "defect_bands": (ledger.defect_bands, ledger.DEFECT_BANDS_SQL),
+    "defect_correlations": (ledger.defect_correlations, ledger.DEFECT_CORRELATIONS_SQL),
+    "weight_last_day": (weights.weight_last_day, weights.WEIGHT_LAST_DAY_SQL),
+    "ingest_weights": (weights.ingest_weights, weights.INGEST_WEIGHTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_match_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    fn, sql = MORE[name]
+    assert_same(fn(spark, tables_dir), sql, tables_dir)
