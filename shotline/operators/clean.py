@@ -38,9 +38,9 @@ def first_landing(landed: DataFrame) -> DataFrame:
     return _pick(drop_header_echo(landed), ["idx"], ["landed_at", "_id"], ["_id", "landed_at"], newest=False)
 
 
-def type_shots(df: DataFrame) -> DataFrame:
-    """Landed text -> typed shot columns; unreadable values become NULL, names are kept exactly."""
-    return df.select(
+def typed_shot_columns() -> list[Column]:
+    """Typed shot columns from their landed text: digits, UTC times and plain decimals; names kept exactly."""
+    return [
         parse_digits("idx").alias("idx"),
         F.col("machine"),
         F.col("product"),
@@ -48,7 +48,12 @@ def type_shots(df: DataFrame) -> DataFrame:
         parse_digits("shot_number").alias("shot_number"),
         parse_ts("ts").alias("ts"),
         *[parse_decimal(c).alias(c) for c in S.SENSORS],
-    )
+    ]
+
+
+def type_shots(df: DataFrame) -> DataFrame:
+    """Landed text -> typed shot columns; unreadable values become NULL."""
+    return df.select(*typed_shot_columns())
 
 
 def clean_shots(landed: DataFrame) -> DataFrame:

@@ -68,3 +68,22 @@ def test_more_match_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     fn, sql = MORE[name]
     assert_same(fn(spark, tables_dir), sql, tables_dir)
+
+
+from shotline.plans import models
+
+MODEL_CASES = {
+    "decode_changes": (models.decode_changes, models.DECODE_CHANGES_SQL),
+    "latest_model": (models.latest_model, models.LATEST_MODEL_SQL),
+    "score_one_class": (models.score_one_class, models.SCORE_ONE_CLASS_SQL),
+    "confusion_report": (models.confusion_report, models.CONFUSION_REPORT_SQL),
+    "roc_auc": (models.roc_auc, models.ROC_AUC_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MODEL_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_model_jobs_match_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    fn, sql = MODEL_CASES[name]
+    assert_same(fn(spark, tables_dir), sql, tables_dir)
