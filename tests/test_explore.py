@@ -15,7 +15,7 @@ def test_expand_k_known_values(spark):
 def test_tsne_keeps_clusters_apart():
     rng = np.random.default_rng(0)
     x = np.vstack([rng.normal(0, 0.1, (40, 5)), rng.normal(5, 0.1, (40, 5))])
-    y = tsne.tsne(x, perplexity=10, iters=300, seed=1)
+    y = tsne.tsne(x, perplexity=10, iters=500, seed=1)
     d = ((y[:, None, :] - y[None, :, :]) ** 2).sum(2)
     np.fill_diagonal(d, np.inf)
     nearest = d.argmin(1)
