@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shotline import schema as S
+from shotline.sources.workspace import ship_package
 
 
 def table_path(tables: str, name: str) -> str:
@@ -20,6 +21,7 @@ def table_path(tables: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options) -> DataFrame:
     """Scan a whole table, with a declared schema when one is given."""
+    ship_package(spark)
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
