@@ -77,3 +77,30 @@ def read_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFram
     opts = {"header": "true", "encoding": "UTF-8"}
     opts.update(options)
     return read_table(spark, path, schema, "csv", **opts)
+
+
+def window_predicate(ts_column: str, as_of, lookback: str, closed_start: bool = False) -> str:
+    """SQL predicate for the rows of the ``lookback`` before ``as_of`` (the cutoff itself excluded)."""
+    op = ">=" if closed_start else ">"
+    return f"{ts_column} {op} TIMESTAMP '{as_of:%Y-%m-%d %H:%M:%S}' - INTERVAL {lookback} AND {ts_column} <= TIMESTAMP '{as_of:%Y-%m-%d %H:%M:%S}'"
+
+
+def read_sql_window(spark: SparkSession, url: str, table: str, ts_column: str, as_of, lookback: str, partitions: int = 8, properties: dict | None = None) -> DataFrame:
+    """Read the rows of a database table in a look-back window, in parallel range slices.
+
+    The window predicate is pushed to the database as a subquery; Spark cuts
+    the window into ``partitions`` slices of the timestamp column, one query
+    per task. ``lookback`` is SQL interval text such as ``'1440' MINUTE``.
+    """
+    import datetime as dt
+
+    amount, unit = lookback.replace("'", "").split()
+    delta = {"MINUTE": dt.timedelta(minutes=int(amount)), "DAY": dt.timedelta(days=int(amount)), "HOUR": dt.timedelta(hours=int(amount))}[unit.upper()]
+    lower, upper = as_of - delta, as_of
+    query = f"(SELECT * FROM {table} WHERE {window_predicate(ts_column, as_of, lookback)}) AS w"
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", query)
+    reader = reader.option("partitionColumn", ts_column).option("lowerBound", f"{lower:%Y-%m-%d %H:%M:%S}").option("upperBound", f"{upper:%Y-%m-%d %H:%M:%S}")
+    reader = reader.option("numPartitions", partitions)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
