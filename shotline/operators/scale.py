@@ -125,14 +125,25 @@ def mask_tails(df: DataFrame, cols: list[str], lo: float = 0.05, hi: float = 0.9
     return _apply(df, cols, mask)
 
 
-def quantile_fence(df: DataFrame, cols: list[str], lo: float = 0.025, hi: float = 0.975, k: float = 1.5) -> DataFrame:
+def quantile_fence(df: DataFrame, cols: list[str], lo: float = 0.025, hi: float = 0.975, k: float = 1.5, by: list[str] | None = None) -> DataFrame:
     """Drop outlier rows column by column, each fence computed on the rows that survived the previous ones.
 
     For column ``c``: ``w = q_hi - q_lo``, keep ``q_lo - k*w <= c <= q_hi + k*w``;
-    NULLs in ``c`` drop the row. The input is materialised once and every
-    step's bounds are literals, so the plan stays linear in the number of
-    columns.
+    NULLs in ``c`` drop the row. Without ``by`` the input is materialised once
+    and every step's bounds are literals, so the plan stays linear in the
+    number of columns. With ``by`` each step joins its per-group bounds and
+    the survivors are checkpointed before the next column.
     """
+    if by:
+        current = cut_lineage(df)
+        for c in cols:
+            bounds = current.groupBy(*by).agg(F.percentile(c, F.array(F.lit(lo), F.lit(hi))).alias("__q"))
+            w = F.col("__q")[1] - F.col("__q")[0]
+            kept = current.join(bounds, on=by, how="inner").where(
+                F.col(c).between(F.col("__q")[0] - k * w, F.col("__q")[1] + k * w)
+            ).drop("__q")
+            current = cut_lineage(kept)
+        return current
     base = cut_lineage(df)
     cond: Column = F.lit(True)
     for c in cols:

@@ -150,3 +150,17 @@ def test_student_t_tail():
     assert t_two_sided(2.228, 10) == pytest.approx(0.05, abs=5e-4)
     assert t_two_sided(2.086, 20) == pytest.approx(0.05, abs=5e-4)
     assert t_two_sided(0.0, 5) == pytest.approx(1.0)
+
+
+def test_rolling_windows_restart_after_bad_value(spark):
+    df = spark.createDataFrame([("s", i, float(i), i == 4) for i in range(12)], "series string, index long, value double, bad boolean")
+    starts = [r["x_index"] for r in series.rolling_sequences(df, size=2, target_size=1, step=2, drop="bad").orderBy("x_index").collect()]
+    assert starts == [0, 5, 7, 9]
+
+
+def test_fence_per_group_equals_fence_per_subset(spark):
+    rows = [(g, i, float(i)) for g in ("a", "b") for i in range(1, 101)] + [("a", 101, 1000.0), ("b", 102, -500.0)]
+    df = spark.createDataFrame(rows, "g string, idx long, x double")
+    grouped = {r["idx"] for r in scale.quantile_fence(df, ["x"], by=["g"]).collect() if r["g"] == "a"}
+    alone = {r["idx"] for r in scale.quantile_fence(df.where("g = 'a'"), ["x"]).collect()}
+    assert grouped == alone and 101 not in grouped
