@@ -87,3 +87,19 @@ def test_model_jobs_match_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     fn, sql = MODEL_CASES[name]
     assert_same(fn(spark, tables_dir), sql, tables_dir)
+
+
+from shotline.plans import monitoring
+
+MONITORING_CASES = {
+    "daily_machine_output": (monitoring.daily_machine_output, monitoring.DAILY_MACHINE_OUTPUT_SQL),
+    "monthly_defect_rates": (monitoring.monthly_defect_rates, monitoring.MONTHLY_DEFECT_RATES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MONITORING_CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf01"])
+def test_monitoring_matches_sql(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    fn, sql = MONITORING_CASES[name]
+    assert_same(fn(spark, tables_dir), sql, tables_dir)
