@@ -10,26 +10,33 @@ import numpy as np
 
 
 def _conditional_p(d2: np.ndarray, perplexity: float, tol: float = 1e-5, iters: int = 100) -> np.ndarray:
+    """Row-wise Gaussian affinities whose entropy matches log(perplexity), by bisection on all rows at once."""
     n = d2.shape[0]
     target = np.log(perplexity)
-    p = np.zeros((n, n))
-    for i in range(n):
-        lo, hi, beta = 0.0, np.inf, 1.0
-        row = np.delete(d2[i], i)
-        for _ in range(iters):
-            w = np.exp(-(row - row.min()) * beta)
-            s = w.sum()
-            h = np.log(s) + beta * ((row - row.min()) * w).sum() / s
-            if abs(h - target) < tol:
-                break
-            if h > target:
-                lo = beta
-                beta = beta * 2 if hi == np.inf else (beta + hi) / 2
-            else:
-                hi = beta
-                beta = (beta + lo) / 2
-        p[i, np.arange(n) != i] = w / s
-    return p
+    off = ~np.eye(n, dtype=bool)
+    rows = np.where(off, d2, np.inf)
+    rows = rows - rows.min(axis=1, keepdims=True)
+    beta = np.ones(n)
+    lo = np.zeros(n)
+    hi = np.full(n, np.inf)
+    done = np.zeros(n, dtype=bool)
+    for _ in range(iters):
+        with np.errstate(invalid="ignore", over="ignore"):
+            w = np.where(off, np.exp(-rows * beta[:, None]), 0.0)
+            s = w.sum(axis=1)
+            h = np.log(s) + beta * np.where(off, rows * w, 0.0).sum(axis=1) / s
+        done = done | (np.abs(h - target) < tol)
+        if done.all():
+            break
+        up = (h > target) & ~done
+        down = (h <= target) & ~done
+        lo = np.where(up, beta, lo)
+        hi = np.where(down, beta, hi)
+        beta = np.where(up, np.where(np.isinf(hi), beta * 2, (beta + hi) / 2), beta)
+        beta = np.where(down, (beta + lo) / 2, beta)
+    with np.errstate(invalid="ignore", over="ignore"):
+        w = np.where(off, np.exp(-rows * beta[:, None]), 0.0)
+    return w / w.sum(axis=1, keepdims=True)
 
 
 def tsne(x: np.ndarray, dims: int = 2, perplexity: float = 10.0, iters: int = 500, seed: int = 1, exaggeration: float = 12.0, early: int = 250) -> np.ndarray:
