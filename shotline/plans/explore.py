@@ -12,6 +12,7 @@ from shotline.functions.text import expand_k as expand_k_expr
 from shotline.operators import classify, clean, cluster, embed, scale, stats, tsne
 from shotline.plans.shots import SLICE_START, SLICE_STOP, landed, shots
 from shotline.sources import sinks, workspace
+from shotline.operators.parallel import spread_groups
 
 # DBSCAN settings per embedding: (eps, min_samples).
 CLUSTER_SETTINGS = {"pca": (0.9, 20), "tsne": (7.5, 20), "mds": (1.0, 5)}
@@ -68,5 +69,5 @@ def embed_tsne(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = clean.drop_incomplete(shots(spark, tables_dir), S.LABEL_FEATURES + ["ts"]).select("idx", "machine", "ts", *S.LABEL_FEATURES)
     rows = rows.withColumn("day", F.to_date("ts"))
     blocked = embed.run_blocks(rows, ["machine", "day"], ["ts", "idx"], max_rows=1000)
-    out = blocked.groupBy("machine", "day", "block").applyInPandas(_embed_group("tsne", S.LABEL_FEATURES), EMBED_SCHEMA)
+    out = spread_groups(blocked, ["machine", "day", "block"]).groupBy("machine", "day", "block").applyInPandas(_embed_group("tsne", S.LABEL_FEATURES), EMBED_SCHEMA)
     return out.join(blocked.select("idx", "machine", "day", "block"), "idx").select("idx", "machine", "day", "block", "dim_1", "dim_2")
