@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotline.llm import packing, sequences, sharding
+from shotline.llm import contamination, identity, packing, privacy, sequences, sharding, toxicity
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
@@ -37,3 +37,51 @@ def mixed_shards(spark: SparkSession, tables: str) -> DataFrame:
     rows = _documents(spark, tables).select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
     dealt = sharding.interleaved_shards(rows, 24, "source", "doc_id")
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are copies of another one, and which copy stays."""
+    return identity.same_texts(_documents(spark, tables)).withColumnsRenamed({"key": "doc_id", "keep": "keep_id"})
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    found = privacy.personal_data(_documents(spark, tables).select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *(count(kind.name) for kind in privacy.BASE),
+        F.sha2(privacy.span_list(F.col("base_spans")), 256).alias("base_sha256"),
+        privacy.span_list(F.concat("base_spans", "more_spans")).alias("spans"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Find passages of ten benchmark words in every document."""
+    benchmark = read_table(spark, table_path(tables, "benchmark"))
+    found = contamination.contaminated_documents(_documents(spark, tables), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_lexicon(spark: SparkSession, tables: str) -> toxicity.Lexicon:
+    """Learn from the labelled documents, without the quarter that is held out for tests."""
+    labels = read_table(spark, table_path(tables, "labels")).where(~_quarter())
+    return toxicity.learn(_documents(spark, tables), labels)
+
+
+def _quarter() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity."""
+    score = toxicity.toxicity_score(toxicity_lexicon(spark, tables))
+    scored = _documents(spark, tables).select("doc_id", _quarter().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
