@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotline.llm import contamination, identity, packing, privacy, sequences, sharding, toxicity
+from shotline.llm import contamination, identity, packing, privacy, scoring, sequences, sharding, similarity, toxicity
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
@@ -72,16 +72,28 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_lexicon(spark: SparkSession, tables: str) -> toxicity.Lexicon:
     """Learn from the labelled documents, without the quarter that is held out for tests."""
-    labels = read_table(spark, table_path(tables, "labels")).where(~_quarter())
+    labels = read_table(spark, table_path(tables, "labels")).where(~held_out_labels())
     return toxicity.learn(_documents(spark, tables), labels)
 
 
-def _quarter() -> Column:
+def held_out_labels() -> Column:
+    """The quarter of all documents whose labels only serve tests."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document for toxicity."""
     score = toxicity.toxicity_score(toxicity_lexicon(spark, tables))
-    scored = _documents(spark, tables).select("doc_id", _quarter().alias("held_out"), score("text").alias("score"))
+    scored = _documents(spark, tables).select("doc_id", held_out_labels().alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with language models that learn from nine tenths of the documents."""
+    training = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return scoring.log_probabilities(_documents(spark, tables), training, _tokenizer())
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents whose four-word shingles overlap by 85 percent or more."""
+    return similarity.similar_groups(_documents(spark, tables), size=4, percent=85)
