@@ -22,7 +22,7 @@ from shotline.llm.storage import stored
 from shotline.llm.textarrays import alphanumeric, pieces, words
 from shotline.sources.workspace import ship_package
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 ITEMS_PER_PASS = 20_000
 _INDEX = "rows array<long>, keys array<long>, bounds array<int>, terms array<long>, lists array<int>, positions array<int>"
 

@@ -24,7 +24,7 @@ so no step lists all pairs of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,17 +52,17 @@ def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
 
 
-def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """In how many texts the shingles of each hash bucket occur, over all texts.
+def bucket_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """How many hashes of the whole table fall into each of ``BUCKETS`` buckets.
 
-    The table has a fixed size. It only orders shingles from rare to common;
-    buckets that several shingles share change the speed, not the result.
+    The result has a fixed size. It only orders or preselects rows: hashes that
+    share a bucket change the speed, not what is found.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
-            for _, _, found, _ in _sets(batch.column(0), size):
+            for found in hashes(batch):
                 total += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS).astype(np.uint32)
         parts = total.reshape(-1, SLICE)
         used = np.flatnonzero(parts.any(1))
@@ -77,14 +77,15 @@ def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
 
     schema = "slice int, counts binary"
     made = np.zeros((BUCKETS // SLICE, SLICE), np.int64)
-    for row in texts.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
+    for row in df.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
         made[row["slice"]] = np.frombuffer(row["counts"], np.int64)
     return made.ravel()
 
 
 def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Each document's set size, a digest of the set, and its rarest shingles, as many as a similar set can't avoid."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select(text), size))
+    """Each document's set size, a digest and signature of the set, and its rarest shingles, as many as a similar set can't avoid."""
+    counts = bucket_counts(docs.select(text), lambda batch: (found for _, _, found, _ in _sets(batch.column(0), size)))
+    counts = docs.sparkSession.sparkContext.broadcast(counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = counts.value
@@ -95,37 +96,38 @@ def _described(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
                 needed = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
                 order = np.concatenate([np.zeros(0, np.int64), *(a + np.argsort(rare[a:b], kind="stable")[:k] for a, b, k in zip(bounds[:-1].tolist(), bounds[1:].tolist(), needed.tolist()))])
                 first_ones = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(needed)]), pa.int32()), pa.array(found[order].view(np.int64)))
-                columns = [batch.column(0).slice(first, last - first), pa.array(n), pa.array(_row_sums(found, bounds)), pa.array(_row_sums(mix(found), bounds)), first_ones]
-                yield pa.record_batch(columns, names=["key", *CLASS, "rare"])
+                signature, excess = _signatures(found, bounds)
+                columns = [batch.column(0).slice(first, last - first), pa.array(n), pa.array(_row_sums(found, bounds)), pa.array(_row_sums(mix(found), bounds)), first_ones, signature, excess]
+                yield pa.record_batch(columns, names=["key", *CLASS, "rare", "signature", "excess"])
 
-    made = docs.select(F.col(key).cast("long"), text).mapInArrow(describe, "key long, n long, sum long, mixed long, rare array<long>")
+    made = docs.select(F.col(key).cast("long"), text).mapInArrow(describe, "key long, n long, sum long, mixed long, rare array<long>, signature array<long>, excess long")
     return stored(made.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def _with_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Signature, its excess (shingles beyond its bits) and the whole set of the documents ``wanted``."""
+def _signatures(found: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Bitmaps of sets, and how many shingles each set has beyond its bits."""
+    rows, n, bits = len(bounds) - 1, np.diff(bounds), SIGNATURE_WORDS * 64
+    marks = np.zeros((rows, bits), np.uint8)
+    marks[np.repeat(np.arange(rows), n), (mix(found) % np.uint64(bits)).astype(np.int64)] = 1
+    packed = np.packbits(marks, axis=1).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * SIGNATURE_WORDS, pa.int32()), pa.array(packed)), pa.array(n - marks.sum(1, dtype=np.int64))
+
+
+def _read_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """The whole sets of the documents ``wanted``, read from their texts again."""
+    # keys as floats, so that a missing key is a number too
+    bucket = lambda keys: mix(keys.to_numpy(zero_copy_only=False).astype(np.float64).view(np.uint64))
+    chosen = docs.sparkSession.sparkContext.broadcast(bucket_counts(wanted.select("key"), lambda batch: iter([bucket(batch.column(0))])) > 0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = SIGNATURE_WORDS * 64
         for batch in batches:
-            for _, _, found, bounds in _sets(batch.column(0), size):
-                rows, n = len(bounds) - 1, np.diff(bounds)
-                marks = np.zeros((rows, bits), np.uint8)
-                marks[np.repeat(np.arange(rows), n), (mix(found) % np.uint64(bits)).astype(np.int64)] = 1
-                signature = np.packbits(marks, axis=1).view(np.int64)
-                columns = [
-                    pa.array(n),
-                    pa.array(_row_sums(found, bounds)),
-                    pa.array(_row_sums(mix(found), bounds)),
-                    pa.array(signature.tolist(), pa.list_(pa.int64())),
-                    pa.array(n - marks.sum(1, dtype=np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64))),
-                ]
-                yield pa.record_batch(columns, names=[*CLASS, "signature", "excess", "shingles"])
-
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted.select("key").distinct(), "key", "left_semi").select("text")
-    sets = texts.mapInArrow(read, "n long, sum long, mixed long, signature array<long>, excess long, shingles array<long>")
-    return stored(sets.join(wanted.select(*CLASS, "row"), CLASS).dropDuplicates(["row"]), "signatures")
+            texts = batch.column(1).filter(pa.array(chosen.value[(bucket(batch.column(0)) % np.uint64(BUCKETS)).astype(np.int64)]))
+            for _, _, found, bounds in _sets(texts, size):
+                columns = [np.diff(bounds), _row_sums(found, bounds), _row_sums(mix(found), bounds), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))]
+                yield pa.record_batch(columns, names=[*CLASS, "shingles"])
+
+    sets = docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(read, "n long, sum long, mixed long, shingles array<long>")
+    return stored(sets.join(wanted.select(*CLASS, "row"), CLASS).select("row", "n", "shingles").dropDuplicates(["row"]), "whole-sets")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -136,15 +138,18 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return sizes & ((100 + percent) * (shared + F.least(x("excess"), y("excess"))) >= percent * (x("least") + y("least")))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough: first by signature, then by the sets themselves."""
-    leaf = sets.select("row", F.col("n").alias("least"), F.col("n").alias("most"), "signature", "excess")
+def _room(pairs: DataFrame, single: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of documents whose sizes and signatures leave room for a link."""
+    leaf = single.select("row", F.col("n").alias("least"), F.col("n").alias("most"), "signature", "excess")
     near = pairs.join(leaf.alias("x"), F.col("a") == F.col("x.row")).join(leaf.alias("y"), F.col("b") == F.col("y.row"))
-    near = near.where(_may_link("x", "y", percent)).select("a", "b")
-    whole = sets.select("row", "n", "shingles")
-    near = near.join(whole.alias("x"), F.col("a") == F.col("x.row")).join(whole.alias("y"), F.col("b") == F.col("y.row"))
+    return stored(near.where(_may_link("x", "y", percent)).select("a", "b"), "near-pairs")
+
+
+def _linked(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets overlap enough."""
+    pairs = near.join(sets.alias("x"), F.col("a") == F.col("x.row")).join(sets.alias("y"), F.col("b") == F.col("y.row"))
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    return near.where((100 + percent) * both >= percent * (F.col("x.n") + F.col("y.n"))).select("a", "b")
+    return stored(pairs.where((100 + percent) * both >= percent * (F.col("x.n") + F.col("y.n"))).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,17 +165,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     described = _described(docs, key, text, size, percent)
     classes = stored(described.where("n > 0").groupBy(*CLASS).agg(F.min("row").alias("row")), "equal-sets")
     single = described.join(classes.select("row"), "row", "left_semi")
-    postings = single.select("row", "n", F.explode("rare").alias("shingle"))
+    postings = single.select("row", F.explode("rare").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     postings = stored(postings.join(shared.select("shingle", "first"), "shingle"), "shared-shingles")
-    stars = stored(postings.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct(), "first-pairs")
-    wanted = single.select("key", "row", *CLASS).join(postings.select("row").distinct(), "row", "left_semi")
-    sets = _with_sets(docs, wanted, key, text, size)
-    links = stored(_linked(stars, sets, percent), "first-links")
-    nodes = components(links)
+    single = stored(single.drop("rare").join(postings.select("row").distinct(), "row", "left_semi"), "candidates")
+
+    def link(pairs: DataFrame) -> DataFrame:
+        near = _room(pairs, single, percent)
+        wanted = single.join(near.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")
+        return _linked(near, _read_sets(docs, wanted, key, text, size), percent)
+
+    links = link(postings.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct())
 
     # nodes of linked documents, and single documents as nodes of their own
-    members = sets.join(nodes.withColumnRenamed("node", "row"), "row", "left").withColumn("node", F.coalesce("component", "row"))
+    members = single.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("node", F.coalesce("component", "row"))
     union = F.array(*(F.bit_or(F.col("signature")[i]) for i in range(SIGNATURE_WORDS)))
     tree = stored(members.groupBy("node").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("excess").alias("excess"), union.alias("signature")), "nodes")
     placed = postings.select("shingle", "row").join(members.select("row", "node"), "row")
@@ -182,8 +190,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     meet = stored(meet.where(_may_link("x", "y", percent)).select("p", "q"), "node-pairs")
     left = placed.select("shingle", F.col("row").alias("a"), F.col("node").alias("p")).join(meet, "p")
     pairs = left.join(placed.select("shingle", F.col("row").alias("b"), F.col("node").alias("q")), ["shingle", "q"]).select("a", "b").distinct()
-    more = _linked(pairs, sets, percent)
-    groups = stored(components(links.unionByName(more)), "groups")
+    groups = stored(components(links.unionByName(link(pairs))), "groups")
 
     found = described.join(classes.withColumnRenamed("row", "class"), CLASS, "left").join(groups.withColumnRenamed("node", "class"), "class", "left")
     found = found.select("key", "n", F.coalesce("component", "class").alias("group"))

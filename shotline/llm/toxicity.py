@@ -34,17 +34,29 @@ STEM = range(4, 9)
 # Cyrillic and Greek letters that look like Latin ones, and the Latin letters
 _ALIKE = str.maketrans("аеорсухіјѕԁһкмтвнαορνικτυχ", "aeopcyxijsdhkmtbhaopviktux")
 # signs that stand for letters
-_LEET = str.maketrans("013457@$", "oieastas")
+_SIGNS = "013457@$"
+_LEET = str.maketrans(_SIGNS, "oieastas")
+_WORD = re.compile(r"[\w@$]+")
+
+
+def _latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 def fold(text: str) -> str:
     """A text's words in lower case with one blank before each, disguises removed."""
     text = text.lower()
-    if not text.isascii():
+    if not text.isascii() and not _latin(text):
         text = text.translate(_ALIKE)
-    # digits are letters only inside a word; numbers stay as they are
-    text = re.sub(r"[^\W\d_]*[013457@$]+[^\W\d_]+", lambda m: m[0].translate(_LEET), text)
-    return " " + " ".join(re.findall(r"\w+", text)) + " "
+    words = _WORD.findall(text)
+    if any(sign in text for sign in _SIGNS):
+        # signs are letters only beside letters; numbers stay as they are
+        words = [w if w.isalpha() or w.isdigit() else w.translate(_LEET) for w in words]
+    return f" {' '.join(words)} "
 
 
 @dataclass(frozen=True)
