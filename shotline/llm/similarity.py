@@ -14,6 +14,7 @@ only nodes that share a rare shingle meet at all:
 2. With shingles ordered from rare to common, two similar documents share one
    among their first few. Documents with such a shingle in common are compared
    with the first of them, and those that link form a node.
+   Those that did not are compared with a few others drawn by chance.
 3. Nodes that still share a shingle are traversed in pairs: pruned by size
    range and signature, then opened, and their documents pruned and compared
    in the same way.
@@ -39,6 +40,7 @@ from shotline.sources.workspace import ship_package
 BUCKETS = 1 << 20
 SLICE = 1 << 10
 SIGNATURE_WORDS = 16
+DRAWS = 2
 CLASS = ["n", "sum", "mixed"]
 
 
@@ -152,6 +154,19 @@ def _linked(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.where((100 + percent) * both >= percent * (F.col("x.n") + F.col("y.n"))).select("a", "b"), "links")
 
 
+def _members(single: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document with its node: the first document of its linked group, or itself."""
+    found = components(links).withColumnRenamed("node", "row")
+    return single.join(found, "row", "left").withColumn("node", F.coalesce("component", "row"))
+
+
+def _open_shingles(postings: DataFrame, single: DataFrame, links: DataFrame) -> DataFrame:
+    """The postings of shingles that two or more nodes share."""
+    placed = stored(postings.select("shingle", "row").join(_members(single, links).select("row", "node"), "row"), "placed-shingles")
+    mixed = placed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    return stored(placed.join(mixed.select("shingle"), "shingle"), "open-shingles")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents that a chain of links connects.
 
@@ -177,13 +192,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 
     links = link(postings.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct())
 
+    # members of a group too far from its first one are compared with others drawn by chance
+    for turn in range(DRAWS):
+        placed = _open_shingles(postings, single, links)
+        drawn = F.struct(F.xxhash64("row", F.pmod("shingle", F.lit(8)), F.lit(turn)).alias("lot"), "row", "node")
+        chosen = placed.groupBy("shingle").agg(F.min(drawn).alias("drawn"))
+        pairs = placed.join(chosen, "shingle").where("node != drawn.node").select(F.least("row", "drawn.row").alias("a"), F.greatest("row", "drawn.row").alias("b"))
+        links = links.unionByName(link(pairs.distinct()))
+
     # nodes of linked documents, and single documents as nodes of their own
-    members = single.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("node", F.coalesce("component", "row"))
+    members = _members(single, links)
     union = F.array(*(F.bit_or(F.col("signature")[i]) for i in range(SIGNATURE_WORDS)))
     tree = stored(members.groupBy("node").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("excess").alias("excess"), union.alias("signature")), "nodes")
-    placed = postings.select("shingle", "row").join(members.select("row", "node"), "row")
-    mixed = placed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("shingle")
-    placed = stored(placed.join(mixed, "shingle"), "open-shingles")
+    placed = _open_shingles(postings, single, links)
     at = placed.select("shingle", "node").distinct()
     meet = at.withColumnRenamed("node", "p").join(at.withColumnRenamed("node", "q"), "shingle").where("p < q").select("p", "q").distinct()
     meet = meet.join(tree.alias("x"), F.col("p") == F.col("x.node")).join(tree.alias("y"), F.col("q") == F.col("y.node"))
