@@ -1,9 +1,4 @@
-"""Student-t tail probabilities for correlation tests (vectorised NumPy helper).
-
-The two-sided p-value of t with v degrees of freedom is the regularised
-incomplete beta function I_x(v/2, 1/2) at x = v / (v + t^2), evaluated with
-the continued fraction of Numerical Recipes (modified Lentz).
-"""
+"""Student-t tail probabilities for correlation tests."""
 
 from __future__ import annotations
 
@@ -11,49 +6,21 @@ import math
 
 import numpy as np
 
-
-def _betacf(a: float, b: float, x: float, iters: int = 300, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(80)
 
 
 def t_two_sided(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
-    if t is None or dof is None or not np.isfinite(t) or dof <= 0:
+    """P(|T| >= |t|) for Student's t with ``dof`` (1 or more) degrees of freedom.
+
+    With t = sqrt(dof) * tan(angle) the density becomes a power of the cosine,
+    which is integrated from the angle of ``t`` to where it has fallen by
+    twenty orders of magnitude.
+    """
+    if t is None or dof is None or not np.isfinite(t) or dof < 1:
         return float("nan")
-    x = dof / (dof + t * t)
-    return betainc(dof / 2.0, 0.5, x)
+    first = math.atan(abs(t) / math.sqrt(dof))
+    last = math.pi / 2 if dof == 1 else math.acos(math.cos(first) * 10 ** (-20 / (dof - 1)))
+    half = (last - first) / 2
+    area = half * float(_WEIGHTS @ np.cos(first + half * (_NODES + 1)) ** (dof - 1))
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
+    return min(1.0, 2 * scale * area)

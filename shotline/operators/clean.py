@@ -100,7 +100,7 @@ def duplicate_count(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows, distinct rows over ``cols`` (NULLs equal) and their difference, in one shuffle."""
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(
-        F.sum("__n").cast("long").alias("rows"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
     ).select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicates"))
 

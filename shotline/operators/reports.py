@@ -49,8 +49,9 @@ def dominant_products(shots: DataFrame, as_of: Column, months: int = 1, by: list
 
 def only_dominant_product(shots: DataFrame, as_of: Column, months: int = 1) -> DataFrame:
     """Shots (at any time) of their cohort's dominant product; one row per cohort on the small side."""
-    dom = dominant_products(shots, as_of, months).select("cohort", "product")
-    return shots.join(F.broadcast(dom), on=["cohort", "product"], how="left_semi")
+    dom = dominant_products(shots, as_of, months).select(F.col("cohort").alias("__cohort"), F.col("product").alias("__product"))
+    same = (shots["cohort"] == dom["__cohort"]) & shots["product"].eqNullSafe(dom["__product"])
+    return shots.join(F.broadcast(dom), same, "left_semi")
 
 
 def product_stats(shots: DataFrame, as_of: Column, features: list[str], months=HORIZONS) -> DataFrame:

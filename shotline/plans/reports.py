@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shotline import schema as S
 from shotline.operators import clean, reports
@@ -18,9 +18,14 @@ def report_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.with_stripped_product(clean.machine_cohort(shots(spark, tables_dir)))
 
 
+def report_as_of(spark: SparkSession, tables_dir: str) -> Column:
+    """The first midnight after the newest shot of any machine, reported or not."""
+    return reports.as_of_after_latest(shots(spark, tables_dir))
+
+
 def product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     rs = report_shots(spark, tables_dir)
-    return reports.product_ranking(rs, reports.as_of_after_latest(rs)).select(
+    return reports.product_ranking(rs, report_as_of(spark, tables_dir)).select(
         "cohort", "months", "product", "shots", "rank", "report_date"
     )
 
@@ -28,7 +33,7 @@ def product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sensor described for each cohort's dominant product over one and six months."""
     rs = report_shots(spark, tables_dir)
-    return reports.product_stats(rs, reports.as_of_after_latest(rs), S.SENSORS).select(
+    return reports.product_stats(rs, report_as_of(spark, tables_dir), S.SENSORS).select(
         "cohort", "months", "product", "feature", "count", "mean", "std", "min", "p25", "p50", "p75", "max", "report_date"
     )
 
@@ -52,6 +57,9 @@ def product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# the day of a report follows from the shots of all machines
+REPORT_AS_OF_SQL = AS_OF_SQL.replace("FROM shots", "FROM raw")
+
 REPORT_SHOTS_SQL = f"""
 WITH raw AS ({CLEAN_SHOTS_SQL}),
 shots AS (SELECT * REPLACE ({strip_sql("product")} AS product), CASE WHEN machine = '' THEN 25 ELSE 6 END AS cohort
@@ -61,25 +69,25 @@ shots AS (SELECT * REPLACE ({strip_sql("product")} AS product), CASE WHEN machin
 PRODUCT_REPORT_SQL = REPORT_SHOTS_SQL + f"""
 , h AS (SELECT cohort, m.months, product, count(*) AS shots
         FROM shots, (VALUES (1), (6)) AS m(months)
-        WHERE ts > {AS_OF_SQL} - to_months(m.months) AND ts <= {AS_OF_SQL}
+        WHERE ts > {REPORT_AS_OF_SQL} - to_months(m.months) AND ts <= {REPORT_AS_OF_SQL}
         GROUP BY cohort, m.months, product)
 SELECT CAST(cohort AS INTEGER) AS cohort, CAST(months AS INTEGER) AS months, product, shots,
        CAST(rank() OVER (PARTITION BY cohort, months ORDER BY shots DESC) AS INTEGER) AS rank,
-       CAST({AS_OF_SQL} AS DATE) AS report_date
+       CAST({REPORT_AS_OF_SQL} AS DATE) AS report_date
 FROM h
 """
 
 DOMINANT_SQL = f"""
 , dom AS (SELECT cohort, product FROM (
     SELECT cohort, product, row_number() OVER (PARTITION BY cohort ORDER BY count(*) DESC, product) AS r
-    FROM shots WHERE ts > {AS_OF_SQL} - INTERVAL 1 MONTH AND ts <= {AS_OF_SQL} GROUP BY cohort, product) WHERE r = 1)
+    FROM shots WHERE ts > {REPORT_AS_OF_SQL} - INTERVAL 1 MONTH AND ts <= {REPORT_AS_OF_SQL} GROUP BY cohort, product) WHERE r = 1)
 """
 
 PRODUCT_STATS_SQL = REPORT_SHOTS_SQL + DOMINANT_SQL + f"""
-, hs AS (SELECT s.*, m.months FROM shots s JOIN dom USING (cohort, product), (VALUES (1), (6)) AS m(months)
-         WHERE s.ts > {AS_OF_SQL} - to_months(m.months) AND s.ts <= {AS_OF_SQL})
+, hs AS (SELECT s.*, m.months FROM shots s JOIN dom ON s.cohort = dom.cohort AND s.product IS NOT DISTINCT FROM dom.product, (VALUES (1), (6)) AS m(months)
+         WHERE s.ts > {REPORT_AS_OF_SQL} - to_months(m.months) AND s.ts <= {REPORT_AS_OF_SQL})
 SELECT CAST(cohort AS INTEGER) AS cohort, CAST(months AS INTEGER) AS months, product, feature, count, mean, std, min, p25, p50, p75, max,
-       CAST({AS_OF_SQL} AS DATE) AS report_date
+       CAST({REPORT_AS_OF_SQL} AS DATE) AS report_date
 FROM ({describe_sql("hs", ["cohort", "months", "product"], S.SENSORS)})
 """
 
@@ -87,11 +95,11 @@ FROM ({describe_sql("hs", ["cohort", "months", "product"], S.SENSORS)})
 def dominant_product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shot of each cohort's most frequent product of the last month."""
     rs = report_shots(spark, tables_dir)
-    return reports.only_dominant_product(rs, reports.as_of_after_latest(rs)).select("idx", "cohort", "product")
+    return reports.only_dominant_product(rs, report_as_of(spark, tables_dir)).select("idx", "cohort", "product")
 
 
 DOMINANT_PRODUCT_ROWS_SQL = REPORT_SHOTS_SQL + DOMINANT_SQL + """
-SELECT idx, CAST(cohort AS INTEGER) AS cohort, product FROM shots JOIN dom USING (cohort, product)
+SELECT idx, CAST(s.cohort AS INTEGER) AS cohort, s.product FROM shots s JOIN dom ON s.cohort = dom.cohort AND s.product IS NOT DISTINCT FROM dom.product
 """
 
 

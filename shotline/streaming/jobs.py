@@ -10,7 +10,8 @@ from shotline.sources import sinks
 from shotline.streaming.sources import read_stream, run_available
 
 VERSION_COLS = ["landed_at", "_id"]
-LATENESS = "30 minutes"
+# Spark also drops rows exactly at the watermark; shot times are whole seconds
+LATENESS = "30 minutes 1 second"
 
 
 def clean_batch(batch: DataFrame) -> DataFrame:
