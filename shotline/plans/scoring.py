@@ -98,15 +98,18 @@ def stream_windows(spark: SparkSession, source: str, target: str, checkpoint: st
     msgs = read_stream(spark, source, S.CHANGES_SCHEMA, pattern, files_per_batch)
     rows = changes.decode_changes(msgs).where(F.col("idx").isNotNull() & F.col("ts").isNotNull())
     rows = rows.withWatermark("ts", LATENESS)
-    packed = F.struct(*[F.col(c) for c in S.SHOT_COLUMNS])
+    packed = F.struct("msg_offset", *[F.col(c) for c in S.SHOT_COLUMNS])
     closed = rows.groupBy(F.window("ts", WINDOW, SLIDE).alias("w")).agg(F.collect_list(packed).alias("shots"))
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         flat = batch.select(F.col("w.start").alias("window_start"), F.explode("shots").alias("s")).select("window_start", "s.*")
         earlier = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 900) * 900 - 900)
-        own = flat.where(F.col("window_start") == earlier).drop("window_start")
-        scored = score_frame(own, route, models)
+        own = flat.where(F.col("window_start") == earlier).select("idx").distinct()
+        # a shot counts once, as its newest message has it, and every shot of a window takes part in its scores
+        newest = flat.groupBy("idx").agg(F.max_by(F.struct(*S.SHOT_COLUMNS), "msg_offset").alias("shot")).select("shot.*")
+        scored = score_frame(newest, route, models)
         if scored is not None:
+            scored = scored.join(own, "idx", "left_semi")
             sinks.insert_if_absent(scored, target, keys=["idx"], batch=batch_id, order=["ts"])
 
     run_available(closed.writeStream.outputMode("append").foreachBatch(score_batch), checkpoint)
