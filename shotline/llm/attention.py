@@ -207,4 +207,8 @@ def train(ids: np.ndarray, bounds: np.ndarray, vocabulary: int, start_id: int, s
         if step % 5 == 0:
             counts *= np.float32(0.98) if step < steps * 0.7 else np.float32(1)
             model.set_experts(counts)
+    # attention is settled now: count every text's ids once more
+    counts = np.zeros_like(counts)
+    model.count(ids, bounds, start_id, counts)
+    model.set_experts(counts)
     return model
