@@ -12,12 +12,15 @@ only nodes that share a rare shingle meet at all:
 
 1. Equal sets become one document.
 2. With shingles ordered from rare to common, two similar documents share one
-   among their first few. Documents with such a shingle in common are compared
-   with the first of them, and those that link form a node.
-   Those that did not are compared with a few others drawn by chance.
-3. Nodes that still share a shingle are traversed in pairs: pruned by size
-   range and signature, then opened, and their documents pruned and compared
-   in the same way.
+   among their first few. The rarer shingles before the first that they share
+   are missing in the other one, so its place bounds the sizes of sets that a
+   document can link with: its reach.
+3. Of the documents with such a shingle in common, the one that has it earliest
+   has the fewest changes of its own. The others are compared with it, and
+   those that link form a node.
+4. Nodes that still share a shingle within their reach are traversed in pairs:
+   pruned by size range and signature, then opened, and their documents pruned
+   and compared in the same way.
 
 The first step links a large group of copies through a few of its members,
 so no step lists all pairs of a group.
@@ -40,7 +43,6 @@ from shotline.sources.workspace import ship_package
 BUCKETS = 1 << 20
 SLICE = 1 << 10
 SIGNATURE_WORDS = 16
-DRAWS = 2
 CLASS = ["n", "sum", "mixed"]
 
 
@@ -140,6 +142,11 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return sizes & ((100 + percent) * (shared + F.least(x("excess"), y("excess"))) >= percent * (x("least") + y("least")))
 
 
+def _in_reach(a: str, b: str) -> Column:
+    """Whether each of two documents or nodes is small enough for the other, by where their common shingle stands."""
+    return (F.col(f"{a}.n") <= F.col(f"{b}.reach")) & (F.col(f"{b}.n") <= F.col(f"{a}.reach"))
+
+
 def _room(pairs: DataFrame, single: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of documents whose sizes and signatures leave room for a link."""
     leaf = single.select("row", F.col("n").alias("least"), F.col("n").alias("most"), "signature", "excess")
@@ -161,10 +168,11 @@ def _members(single: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _open_shingles(postings: DataFrame, single: DataFrame, links: DataFrame) -> DataFrame:
-    """The postings of shingles that two or more nodes share."""
-    placed = stored(postings.select("shingle", "row").join(_members(single, links).select("row", "node"), "row"), "placed-shingles")
-    mixed = placed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    return stored(placed.join(mixed.select("shingle"), "shingle"), "open-shingles")
+    """The postings of shingles that two or more nodes share, without those that have no partner in reach."""
+    placed = stored(postings.select("shingle", "row", "n", "reach").join(_members(single, links).select("row", "node"), "row"), "placed-shingles")
+    mixed = placed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("n").alias("smallest"), F.max("reach").alias("furthest"))
+    near = placed.join(mixed.where("low != high"), "shingle").where("reach >= smallest AND n <= furthest")
+    return stored(near.select(*placed.columns), "open-shingles")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,8 +188,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     described = _described(docs, key, text, size, percent)
     classes = stored(described.where("n > 0").groupBy(*CLASS).agg(F.min("row").alias("row")), "equal-sets")
     single = described.join(classes.select("row"), "row", "left_semi")
-    postings = single.select("row", F.explode("rare").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    postings = single.select("row", "n", F.posexplode("rare").alias("at", "shingle"))
+    postings = postings.withColumn("reach", F.expr(f"{100 + percent} * (n - at) div {percent} - n"))
+    shared = postings.groupBy("shingle").agg(F.min(F.struct("at", "row", "n", "reach")).alias("first"), F.count("*").alias("rows")).where("rows > 1")
     postings = stored(postings.join(shared.select("shingle", "first"), "shingle"), "shared-shingles")
     single = stored(single.drop("rare").join(postings.select("row").distinct(), "row", "left_semi"), "candidates")
 
@@ -190,27 +199,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         wanted = single.join(near.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")
         return _linked(near, _read_sets(docs, wanted, key, text, size), percent)
 
-    links = link(postings.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct())
-
-    # members of a group too far from its first one are compared with others drawn by chance
-    for turn in range(DRAWS):
-        placed = _open_shingles(postings, single, links)
-        drawn = F.struct(F.xxhash64("row", F.pmod("shingle", F.lit(8)), F.lit(turn)).alias("lot"), "row", "node")
-        chosen = placed.groupBy("shingle").agg(F.min(drawn).alias("drawn"))
-        pairs = placed.join(chosen, "shingle").where("node != drawn.node").select(F.least("row", "drawn.row").alias("a"), F.greatest("row", "drawn.row").alias("b"))
-        links = links.unionByName(link(pairs.distinct()))
+    links = link(postings.alias("x").where((F.col("row") != F.col("first.row")) & _in_reach("x", "first")).select(F.least("row", "first.row").alias("a"), F.greatest("row", "first.row").alias("b")).distinct())
 
     # nodes of linked documents, and single documents as nodes of their own
     members = _members(single, links)
     union = F.array(*(F.bit_or(F.col("signature")[i]) for i in range(SIGNATURE_WORDS)))
     tree = stored(members.groupBy("node").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("excess").alias("excess"), union.alias("signature")), "nodes")
     placed = _open_shingles(postings, single, links)
-    at = placed.select("shingle", "node").distinct()
-    meet = at.withColumnRenamed("node", "p").join(at.withColumnRenamed("node", "q"), "shingle").where("p < q").select("p", "q").distinct()
+    at = placed.groupBy("shingle", "node").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
+    both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & _in_reach("x", "y")
+    meet = at.alias("x").join(at.alias("y"), both).select(F.col("x.node").alias("p"), F.col("y.node").alias("q")).distinct()
     meet = meet.join(tree.alias("x"), F.col("p") == F.col("x.node")).join(tree.alias("y"), F.col("q") == F.col("y.node"))
     meet = stored(meet.where(_may_link("x", "y", percent)).select("p", "q"), "node-pairs")
-    left = placed.select("shingle", F.col("row").alias("a"), F.col("node").alias("p")).join(meet, "p")
-    pairs = left.join(placed.select("shingle", F.col("row").alias("b"), F.col("node").alias("q")), ["shingle", "q"]).select("a", "b").distinct()
+    left = placed.withColumnRenamed("node", "p").join(meet, "p").alias("x")
+    both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.q") == F.col("y.node")) & _in_reach("x", "y")
+    pairs = left.join(placed.alias("y"), both).select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
     groups = stored(components(links.unionByName(link(pairs))), "groups")
 
     found = described.join(classes.withColumnRenamed("row", "class"), CLASS, "left").join(groups.withColumnRenamed("node", "class"), "class", "left")
