@@ -208,10 +208,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     placed = _open_shingles(postings, single, links)
     at = placed.groupBy("shingle", "node").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
     both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & _in_reach("x", "y")
-    meet = at.alias("x").join(at.alias("y"), both).select(F.col("x.node").alias("p"), F.col("y.node").alias("q")).distinct()
-    meet = meet.join(tree.alias("x"), F.col("p") == F.col("x.node")).join(tree.alias("y"), F.col("q") == F.col("y.node"))
+    met = at.alias("x").join(at.alias("y"), both).select("x.shingle", F.col("x.node").alias("p"), F.col("y.node").alias("q"), "y.n", "y.reach")
+    met = stored(met, "common-shingles")
+    meet = met.select("p", "q").distinct().join(tree.alias("x"), F.col("p") == F.col("x.node")).join(tree.alias("y"), F.col("q") == F.col("y.node"))
     meet = stored(meet.where(_may_link("x", "y", percent)).select("p", "q"), "node-pairs")
-    left = placed.withColumnRenamed("node", "p").join(meet, "p").alias("x")
+    # a node is opened only at the shingles where the other one is in reach
+    opened = met.join(meet, ["p", "q"]).alias("y")
+    both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") == F.col("y.p")) & _in_reach("x", "y")
+    left = placed.alias("x").join(opened, both).select("x.shingle", "x.row", "x.n", "x.reach", "y.q").alias("x")
     both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.q") == F.col("y.node")) & _in_reach("x", "y")
     pairs = left.join(placed.alias("y"), both).select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
     groups = stored(components(links.unionByName(link(pairs))), "groups")
