@@ -167,9 +167,9 @@ def _members(single: DataFrame, links: DataFrame) -> DataFrame:
     return single.join(found, "row", "left").withColumn("node", F.coalesce("component", "row"))
 
 
-def _open_shingles(postings: DataFrame, single: DataFrame, links: DataFrame) -> DataFrame:
+def _open_shingles(postings: DataFrame, members: DataFrame) -> DataFrame:
     """The postings of shingles that two or more nodes share, without those that have no partner in reach."""
-    placed = stored(postings.select("shingle", "row", "n", "reach").join(_members(single, links).select("row", "node"), "row"), "placed-shingles")
+    placed = stored(postings.select("shingle", "row", "n", "reach").join(members.select("row", "node"), "row"), "placed-shingles")
     mixed = placed.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("n").alias("smallest"), F.max("reach").alias("furthest"))
     near = placed.join(mixed.where("low != high"), "shingle").where("reach >= smallest AND n <= furthest")
     return stored(near.select(*placed.columns), "open-shingles")
@@ -205,7 +205,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     members = _members(single, links)
     union = F.array(*(F.bit_or(F.col("signature")[i]) for i in range(SIGNATURE_WORDS)))
     tree = stored(members.groupBy("node").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("excess").alias("excess"), union.alias("signature")), "nodes")
-    placed = _open_shingles(postings, single, links)
+    placed = _open_shingles(postings, members)
     at = placed.groupBy("shingle", "node").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
     both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & _in_reach("x", "y")
     met = at.alias("x").join(at.alias("y"), both).select("x.shingle", F.col("x.node").alias("p"), F.col("y.node").alias("q"), "y.n", "y.reach")
