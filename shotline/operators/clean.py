@@ -62,6 +62,12 @@ def clean_shots(landed: DataFrame) -> DataFrame:
     return type_shots(latest_landing(landed, cols).select("idx", *cols))
 
 
+def marked_shots(landed: DataFrame) -> DataFrame:
+    """The cleaned shot table with the machine's reject mark (``ngmark``, as landed) of the same landing."""
+    cols = ["machine", "product", "product_info", "shot_number", "ts", "ngmark"] + S.SENSORS
+    return latest_landing(landed, cols).select(*typed_shot_columns(), "ngmark")
+
+
 def shot_labels(landed: DataFrame) -> DataFrame:
     """Stand-in labels from the reject mark: 1 when the latest landing's ngmark is '1', else 0."""
     latest = latest_landing(landed, ["ngmark"])

@@ -64,6 +64,11 @@ def read_weight_points(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, table_path(tables, "weight_points"), S.WEIGHT_POINTS_SCHEMA)
 
 
+def read_scales(spark: SparkSession, tables: str) -> DataFrame:
+    """Which machine each scale serves."""
+    return read_table(spark, table_path(tables, "scales"), "measurement string, machine string")
+
+
 def read_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, table_path(tables, "defect_ledger"), S.LEDGER_SCHEMA)
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["molding_landed", "shot_changes", "weight_points", "defect_ledger", "model_versions"]
+TABLES = ["molding_landed", "shot_changes", "weight_points", "defect_ledger", "model_versions", "scales"]
 
 
 def duck(tables_dir: str):
