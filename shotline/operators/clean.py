@@ -68,6 +68,12 @@ def marked_shots(landed: DataFrame) -> DataFrame:
     return latest_landing(landed, cols).select(*typed_shot_columns(), "ngmark")
 
 
+def labelled_shots(landed: DataFrame) -> DataFrame:
+    """Cleaned shots that have a key, with ``label``: 1 when the machine marked the shot as a reject, else 0."""
+    label = F.coalesce(F.col("ngmark") == "1", F.lit(False)).cast("int")
+    return marked_shots(landed).where(F.col("idx").isNotNull()).withColumn("label", label).drop("ngmark")
+
+
 def shot_labels(landed: DataFrame) -> DataFrame:
     """Stand-in labels from the reject mark: 1 when the latest landing's ngmark is '1', else 0."""
     latest = latest_landing(landed, ["ngmark"])

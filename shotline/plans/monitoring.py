@@ -12,8 +12,7 @@ from shotline.plans.sqlparts import CLEAN_SHOTS_SQL, SHOT_LABELS_SQL
 
 def daily_machine_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per machine and UTC day: shots, shots the machine marked as rejects, their share and the mean cycle time."""
-    raw = landed(spark, tables_dir)
-    rows = clean.clean_shots(raw).join(clean.shot_labels(raw), "idx").where(F.col("ts").isNotNull())
+    rows = clean.labelled_shots(landed(spark, tables_dir)).where(F.col("ts").isNotNull())
     return rows.groupBy("machine", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("shots"),
         F.sum("label").cast("long").alias("rejects"),

@@ -26,8 +26,7 @@ def shots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned shots with the stand-in reject-mark label."""
-    raw = landed(spark, tables_dir)
-    return clean.clean_shots(raw).join(clean.shot_labels(raw), on="idx", how="inner")
+    return clean.labelled_shots(landed(spark, tables_dir))
 
 
 # ----------------------------------------------------------------- ingest
