@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotline.llm import contamination, identity, packing, privacy, scoring, sequences, sharding, similarity, toxicity
+from shotline.llm import boilerplate, contamination, identity, packing, privacy, scoring, sequences, sharding, similarity, toxicity
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
@@ -56,6 +56,11 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def lines_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Take the lines that ten sources or more share out of every document."""
+    return boilerplate.remove_boilerplate(_documents(spark, tables)).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Find passages of ten benchmark words in every document."""
     benchmark = read_table(spark, table_path(tables, "benchmark"))
