@@ -71,7 +71,7 @@ def passages(items: list[tuple[str, str | None]], size: int) -> list[tuple[str,
     found = words(pa.array([text for _, text in items], pa.string()), alphanumeric())
     made = []
     for (name, _), a, b in zip(items, found.rows[:-1].tolist(), found.rows[1:].tolist()):
-        made += [(name, found.hashes[i : i + size]) for i in range(a, max(b - size, a) + 1)] if b > a else []
+        made += [(name, found.hashes[i : min(i + size, b)]) for i in range(a, max(b - size, a) + 1)] if b > a else []
     return made
 
 

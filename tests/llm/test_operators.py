@@ -86,6 +86,13 @@ def test_benchmark_passages(spark, per_pass):
     assert near["items"] == ["1"]
 
 
+def test_short_benchmark_items_end_with_their_own_words(spark):
+    docs = spark.createDataFrame([(1, "so a b it is"), (2, "b c d e f")], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "a b"), (2, "c d e f g")], "item_id long, text string").coalesce(1)
+    found = contamination.contaminated_documents(docs, tests, size=4).orderBy("doc_id").collect()
+    assert [(r["n_hit"], r["items"]) for r in found] == [(2, ["1"]), (4, ["2"])]
+
+
 def test_similar_groups_match_all_pairs(odd_docs, odd_texts):
     sets = []
     for key, text in odd_texts:
