@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotline.llm import contamination, identity, packing, queries, similarity, toxicity
@@ -19,8 +19,23 @@ from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own each, since ids can be missing or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, first: Column) -> DataFrame:
+    """Keep one row of each ``group``: the one that the aggregate ``first`` of (``doc_id``, row number) picks."""
+    members = stored(groups.join(rows.select(ROW, "doc_id"), ROW), "group-members")
+    stays = members.groupBy("group").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    return _without(rows, members.join(stays, ROW, "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,18 +47,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
-    return _without(docs, identity.same_texts(docs).where("NOT kept").select(F.col("key").alias("doc_id")))
+    rows = _numbered(docs)
+    groups = identity.same_texts(rows, key=ROW).where("group_size > 1").select(F.col("key").alias(ROW), F.col("keep").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", ROW)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    return _without(docs, similarity.similar_groups(docs).where("doc_id != component_id"))
+    rows = _numbered(docs)
+    groups = similarity.similar_groups(rows, key=ROW).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without any passage of ten words from the benchmark."""
     benchmark = read_table(spark, table_path(tables, "benchmark"))
-    return _without(docs, contamination.contaminated_documents(docs, benchmark).where("n_hit > 0"))
+    rows = _numbered(docs)
+    found = contamination.contaminated_documents(rows, benchmark, key=ROW).where("n_hit > 0")
+    return _without(rows, found.select(F.col("doc_id").alias(ROW)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
