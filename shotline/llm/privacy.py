@@ -64,6 +64,41 @@ class Kind:
     needs: str = ""
 
 
+#: How many signs an account number has in each country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four signs, as long as their country has them; other countries' may have any length."""
+    known = "|".join(" ".join(IBAN_LENGTHS.values()).split())
+    made = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f"(?: ?[A-Z0-9]{{{rest}}})" if rest else ""
+        made.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    made.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(made)})\b"
+
+
 # (?:\G|(?<!x)) starts a match only where a run of x begins or the last match ended: elsewhere in
 # the run it would fail as well. Possessive quantifiers (++) keep long runs linear.
 BASE = (
@@ -73,7 +108,7 @@ BASE = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digit_count(9, 15), 0.7, ("phone", "call", "tel", "mobile"), "+"),
 )
 MORE = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", mod97, 0.8, ("iban", "account", "bank")),
+    Kind("iban", _iban_pattern(), mod97, 0.8, ("iban", "account", "bank")),
     Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", None, 0.3, ("ssn", "social", "security"), "-"),
 )
 

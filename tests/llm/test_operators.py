@@ -76,6 +76,15 @@ def test_personal_data_spans(spark):
     assert row[1]["base_spans"] == row[1]["more_spans"] == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # published sample numbers, in invented sentences
+    belgian, austrian, british = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82WEST12345698765432"
+    texts = [f"{belgian} BIC", f"to {belgian} {austrian} 2024 or {british} NOW", "BE68 5390 0754 7035 BIC"]
+    rows = privacy.personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")).orderBy("n").collect()
+    found = [[row["text"][s["start"] : s["end"]] for s in row["more_spans"]] for row in rows]
+    assert found == [[belgian], [belgian, austrian, british], []]
+
+
 @pytest.mark.parametrize("per_pass", [100, 1])
 def test_benchmark_passages(spark, per_pass):
     docs = spark.createDataFrame([(1, "x A b C d y"), (2, "a b x c d"), (3, None), (4, "q r")], "doc_id long, text string")
