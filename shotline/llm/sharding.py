@@ -48,5 +48,5 @@ def interleaved_shards(rows: DataFrame, shards: int, strata: str, key: str, seed
     placed = _ranked(placed.withColumn("__all", F.lit(0)), ["__all"], F.floor(F.col("__fraction") * buckets), ["__fraction", "__source", "__nth"], "__place")
     # shard k holds the places from ceil(k * total / shards) on
     shard = F.expr(f"__place * {shards} div {max(total, 1)}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    first = F.expr(f"(bigint(shard) * {total} + {shards - 1}) div {shards}")
     return placed.withColumn("shard", shard.cast("int")).select(*columns, "shard", (F.col("__place") - first).alias("slot"))

@@ -67,6 +67,13 @@ def test_shards_have_equal_sizes_and_the_mixture(spark):
         assert abs(sum(x["source"] == "big" for x in members) - 87.5) <= 2
 
 
+def test_slots_stay_right_beyond_32_bits(spark):
+    # the last shard's number times the row count is over 2 ** 31
+    rows = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit("one").alias("source"))
+    found = sharding.interleaved_shards(rows, 50_000, "source", "doc_id")
+    assert found.agg(F.count_distinct("shard"), F.min("slot"), F.max("slot")).first()[:] == (50_000, 0, 0)
+
+
 def test_personal_data_spans(spark):
     # invented addresses and numbers
     text = "é ann@a.example.org 1.2.3.4 999.1.1.1 card 4111 1111 1111 1111 +1 (555) 010-9999. GB82 WEST 1234 5698 7654 32"
