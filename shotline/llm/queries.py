@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotline.llm import boilerplate, contamination, identity, packing, privacy, scoring, sequences, sharding, similarity, toxicity
+from shotline.llm import boilerplate, contamination, identity, infilling, packing, privacy, scoring, sequences, sharding, similarity, toxicity
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
@@ -102,3 +102,10 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents whose four-word shingles overlap by 85 percent or more."""
     return similarity.similar_groups(_documents(spark, tables), size=4, percent=85)
+
+
+def middle_filling(spark: SparkSession, tables: str) -> DataFrame:
+    """Make fill-in-the-middle training texts and rebuild every document from its own."""
+    made = infilling.fill_in_middle(_documents(spark, tables))
+    back = infilling.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
