@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotline.llm import boilerplate, contamination, identity, infilling, packing, privacy, scoring, sequences, sharding, similarity, toxicity
+from shotline.llm import boilerplate, contamination, identity, infilling, packing, privacy, ranking, scoring, sequences, sharding, similarity, toxicity
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
@@ -109,3 +109,8 @@ def middle_filling(spark: SparkSession, tables: str) -> DataFrame:
     made = infilling.fill_in_middle(_documents(spark, tables))
     back = infilling.restored(F.col("output"), F.col("form"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranking.rank_documents(_documents(spark, tables), read_table(spark, table_path(tables, "benchmark")))
