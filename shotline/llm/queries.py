@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotline.llm import boilerplate, contamination, identity, infilling, packing, privacy, ranking, scoring, sequences, sharding, similarity, toxicity
+from shotline.llm import boilerplate, contamination, identity, infilling, neighbours, packing, privacy, ranking, scoring, sequences, sharding, similarity, toxicity
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
@@ -114,3 +114,9 @@ def middle_filling(spark: SparkSession, tables: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return ranking.rank_documents(_documents(spark, tables), read_table(spark, table_path(tables, "benchmark")))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    vectors = read_table(spark, table_path(tables, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
