@@ -65,9 +65,13 @@ def explore_embedding(spark: SparkSession, tables_dir: str, method: str = "pca")
 
 
 def embed_tsne(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """t-SNE (perplexity 10, 500 iterations, seed 1) of the complete shots of each machine-day."""
-    rows = clean.drop_incomplete(shots(spark, tables_dir), S.LABEL_FEATURES + ["ts"]).select("idx", "machine", "ts", *S.LABEL_FEATURES)
-    rows = rows.withColumn("day", F.to_date("ts"))
-    blocked = embed.run_blocks(rows, ["machine", "day"], ["ts", "idx"], max_rows=1000)
-    out = spread_groups(blocked, ["machine", "day", "block"]).groupBy("machine", "day", "block").applyInPandas(_embed_group("tsne", S.LABEL_FEATURES), EMBED_SCHEMA)
-    return out.join(blocked.select("idx", "machine", "day", "block"), "idx").select("idx", "machine", "day", "block", "dim_1", "dim_2")
+    """t-SNE (perplexity 10, 500 iterations, seed 1) of the complete shots of each machine-day, which is embedded whole."""
+    rows = clean.drop_incomplete(shots(spark, tables_dir), S.LABEL_FEATURES + ["ts"]).select("idx", "machine", F.to_date("ts").alias("day"), *S.LABEL_FEATURES)
+    embed_day = _embed_group("tsne", S.LABEL_FEATURES)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("idx", ignore_index=True)
+        return pdf[["machine", "day"]].join(embed_day(pdf))
+
+    days = spread_groups(rows, ["machine", "day"]).groupBy("machine", "day")
+    return days.applyInPandas(run, "machine string, day date, idx long, dim_1 double, dim_2 double").select("idx", "machine", "day", "dim_1", "dim_2")

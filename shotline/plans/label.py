@@ -51,16 +51,16 @@ def label_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embed_mds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-dimensional metric MDS coordinates of every shot of each production run (and the block stress)."""
-    return run_labels(spark, tables_dir).where(F.col("mds_1").isNotNull()).select(
-        "idx", "machine", "run", "block", "mds_1", "mds_2", "stress"
-    )
+    """Two-dimensional metric MDS coordinates of every shot of each production run, and the stress of its landmarks."""
+    rows = fenced_runs(spark, tables_dir).withColumn("t", F.unix_seconds("ts").cast("double"))
+    plane = embed.embed_runs(rows, [*S.LABEL_FEATURES, "t"], ["machine", "run"], min_rows=MIN_RUN_SHOTS)
+    return rows.select("idx", "machine", "run").join(plane.select("idx", "mds_1", "mds_2", "stress"), "idx")
 
 
 def dbscan_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run block: the chosen DBSCAN setting, its noise count and how many settings qualified."""
+    """Per run: the chosen DBSCAN setting, its noise count and how many settings qualified."""
     lab = run_labels(spark, tables_dir)
-    return lab.groupBy("machine", "run", "block").agg(
+    return lab.groupBy("machine", "run").agg(
         F.count(F.lit(1)).alias("shots"),
         F.first("eps", ignorenulls=True).alias("eps"),
         F.first("min_samples", ignorenulls=True).alias("min_samples"),

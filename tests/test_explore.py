@@ -4,6 +4,7 @@ import numpy as np
 
 from shotline.functions.text import expand_k
 from shotline.operators import tsne
+from shotline.plans import explore
 
 
 def test_expand_k_known_values(spark):
@@ -21,3 +22,32 @@ def test_tsne_keeps_clusters_apart():
     nearest = d.argmin(1)
     same = (nearest < 40) == (np.arange(80) < 40)
     assert same.mean() >= 0.95
+
+
+def test_the_tree_sums_what_all_pairs_sum(monkeypatch):
+    rng = np.random.default_rng(2)
+    y = np.vstack([rng.normal(0, 1, (700, 2)), rng.normal(30, 5, (300, 2)), np.zeros((50, 2))])
+    push, total = tsne.repulsion(y)
+    fine, _ = tsne.repulsion(y, theta=0.0)
+    monkeypatch.setattr(tsne, "ALL_PAIRS", len(y))
+    exact, exact_total = tsne.repulsion(y)
+    assert np.allclose(fine, exact, atol=1e-2 * np.abs(exact).max())
+    assert abs(total / exact_total - 1) < 0.01
+    assert np.linalg.norm(push - exact) < 0.03 * np.linalg.norm(exact)
+
+
+def test_a_long_machine_day_keeps_its_neighbours():
+    # 1,450 shots in 29 groups of 50, as one machine makes them on a busy day
+    rng = np.random.default_rng(3)
+    group = np.repeat(np.arange(29), 50)
+    x = rng.normal(0, 3, (29, 11))[group] + rng.normal(0, 0.3, (1450, 11))
+    y = tsne.tsne(x, perplexity=10, iters=500, seed=1)
+    near, _ = tsne._nearest(y, 5)
+    assert (group[near] == group[:, None]).mean() > 0.95
+    assert np.array_equal(y, tsne.tsne(x, perplexity=10, iters=500, seed=1))
+
+
+def test_every_day_is_embedded_whole(spark, sf001):
+    rows = explore.embed_tsne(spark, sf001).toPandas()
+    assert len(rows) == rows["idx"].nunique() > 0
+    assert rows[["dim_1", "dim_2"]].notna().all(axis=None)
