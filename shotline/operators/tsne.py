@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Groups up to this size sum all pairs, which costs less there than a tree.
-ALL_PAIRS = 400
+ALL_PAIRS = 1000
 
 
 def _nearest(x: np.ndarray, k: int, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
@@ -82,31 +82,37 @@ def _quadtree(y: np.ndarray) -> tuple[float, list[tuple[np.ndarray, np.ndarray,
 def repulsion(y: np.ndarray, theta: float = 0.5) -> tuple[np.ndarray, float]:
     """Per row the sum of ``q ** 2 * (y - other)``, and the sum of ``q`` over all pairs, with ``q = 1 / (1 + distance ** 2)``."""
     n = len(y)
+    push, total = np.empty_like(y), -float(n)
     if n <= ALL_PAIRS:
-        away = y[:, None, :] - y
-        q = 1.0 / (1.0 + (away**2).sum(axis=2))
-        return np.einsum("ij,ijk->ik", q * q, away), float(q.sum() - n)
+        sq = (y * y).sum(axis=1)
+        for at in range(0, n, 256):
+            some = slice(at, at + 256)
+            q = 1.0 / (1.0 + np.maximum(sq[some, None] + sq - 2 * y[some] @ y.T, 0.0))
+            total += float(q.sum())
+            q *= q
+            push[some] = y[some] * q.sum(axis=1)[:, None] - q @ y
+        return push, total
     side, levels = _quadtree(y)
-    push, total = np.zeros_like(y), -float(n)
-    row, cell = np.arange(n), np.zeros(n, np.int64)
+    push[:] = 0
+    (x0, x1), row, cell = np.ascontiguousarray(y.T), np.arange(n), np.zeros(n, np.int64)
     for level, (weight, centre, children) in enumerate(levels):
-        away = y[row] - centre[cell]
-        d2 = (away**2).sum(axis=1)
-        done = ((side / 2**level) ** 2 < theta**2 * d2) | (weight[cell] == 1)
-        if level == len(levels) - 1:
-            done[:] = True
+        away0, away1 = x0[row] - centre[:, 0][cell], x1[row] - centre[:, 1][cell]
+        d2 = away0 * away0 + away1 * away1
+        heavy = weight[cell]
+        done = (d2 > (side / 2**level / theta) ** 2) | (heavy == 1) if theta and level < len(levels) - 1 else (heavy == 1) | (level == len(levels) - 1)
         q = 1.0 / (1.0 + d2[done])
-        part = weight[cell[done]] * q
+        part = heavy[done] * q
         total += float(part.sum())
-        for axis in (0, 1):
-            push[:, axis] += np.bincount(row[done], part * q * away[done, axis], n)
+        part *= q
+        push[:, 0] += np.bincount(row[done], part * away0[done], n)
+        push[:, 1] += np.bincount(row[done], part * away1[done], n)
         if done.all():
             break
         row, cell = row[~done], cell[~done]
         # the level below lists the children of a cell side by side
-        first, count = levels[level][2][cell], np.diff(levels[level][2])[cell]
+        count = np.diff(children)[cell]
         row = np.repeat(row, count)
-        cell = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(row))
+        cell = np.repeat(children[cell] - np.cumsum(count) + count, count) + np.arange(len(row))
     return push, total
 
 
