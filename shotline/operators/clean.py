@@ -62,6 +62,19 @@ def clean_shots(landed: DataFrame) -> DataFrame:
     return type_shots(latest_landing(landed, cols).select("idx", *cols))
 
 
+VERSION_COLS = ["landed_at", "_id"]
+
+
+def versioned_shots(landed: DataFrame) -> DataFrame:
+    """The newest landing of each shot, typed, under its key as landed (``shot_key``) and with its version columns.
+
+    Keys that are not digits, or spell the same number in two ways, stay apart
+    by their text.
+    """
+    cols = VERSION_COLS + ["machine", "product", "product_info", "shot_number", "ts"] + S.SENSORS
+    return latest_landing(landed, cols).select(F.col("idx").alias("shot_key"), *typed_shot_columns(), *VERSION_COLS)
+
+
 def marked_shots(landed: DataFrame) -> DataFrame:
     """The cleaned shot table with the machine's reject mark (``ngmark``, as landed) of the same landing."""
     cols = ["machine", "product", "product_info", "shot_number", "ts", "ngmark"] + S.SENSORS

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shotline import schema as S
 from shotline.operators import changes, clean, embed, runs, scale
-from shotline.sources import sinks, tables, workspace
+from shotline.sources import keyed, sinks, tables, workspace
 
 RUN_GAP_SECONDS = 900
 MIN_RUN_SHOTS = 30
@@ -18,7 +18,7 @@ LABELLED_COLUMNS = ["idx", "machine", "product", "product_info", "shot_number",
 def change_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed shots replayed from the change log: the newest message of every shot key."""
     decoded = changes.decode_changes(tables.read_changes(spark, tables_dir))
-    return sinks.first_per_key(decoded.withColumn("__neg", -F.col("msg_offset")), ["idx"], ["__neg"]).drop("__neg", "msg_offset", "oid")
+    return keyed.first_per_key(decoded.withColumn("__neg", -F.col("msg_offset")), ["idx"], ["__neg"]).drop("__neg", "msg_offset", "oid")
 
 
 def fenced_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

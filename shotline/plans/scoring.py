@@ -10,7 +10,7 @@ from shotline import schema as S
 from shotline.operators import changes, clean, detect, registry, reports
 from shotline.plans.label import change_shots
 from shotline.plans.shots import shots
-from shotline.sources import sinks, tables, workspace
+from shotline.sources import keyed, tables, workspace
 from shotline.streaming.sources import read_stream, run_available
 
 RESULT_SCHEMA = T.StructType(
@@ -67,9 +67,9 @@ def score_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = workspace.new_folder(spark, "scores")
     primary, replica = os.path.join(base, "primary"), os.path.join(base, "replica")
     results = change_scores(spark, tables_dir)
-    sinks.insert_if_absent(results, primary, keys=["idx"], order=["ts"])
-    stored = sinks.read_parts(spark, primary, RESULT_SCHEMA)
-    sinks.replicate(stored, replica, keys=["idx"])
+    keyed.insert_if_absent(results, primary, ["idx"], order=["ts"])
+    stored = keyed.read(spark, primary)
+    keyed.replicate(stored, replica, ["idx"])
     return stored
 
 
@@ -77,11 +77,11 @@ def replicate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results the second site lacks copied from the primary table, keyed by idx; a second copy adds nothing."""
     base = workspace.new_folder(spark, "replicate")
     primary, replica = os.path.join(base, "primary"), os.path.join(base, "replica")
-    sinks.insert_if_absent(change_scores(spark, tables_dir), primary, keys=["idx"], order=["ts"])
-    stored = sinks.read_parts(spark, primary, RESULT_SCHEMA)
-    sinks.replicate(stored, replica, keys=["idx"])
-    sinks.replicate(stored, replica, keys=["idx"])
-    return sinks.read_parts(spark, replica, RESULT_SCHEMA)
+    keyed.insert_if_absent(change_scores(spark, tables_dir), primary, ["idx"], order=["ts"])
+    stored = keyed.read(spark, primary)
+    keyed.replicate(stored, replica, ["idx"])
+    keyed.replicate(stored, replica, ["idx"])
+    return keyed.read(spark, replica)
 
 
 # ---------------------------------------------------------------- streaming
@@ -110,7 +110,7 @@ def stream_windows(spark: SparkSession, source: str, target: str, checkpoint: st
         scored = score_frame(newest, route, models)
         if scored is not None:
             scored = scored.join(own, "idx", "left_semi")
-            sinks.insert_if_absent(scored, target, keys=["idx"], batch=batch_id, order=["ts"])
+            keyed.insert_if_absent(scored, target, ["idx"], order=["ts"], batch=(checkpoint, batch_id))
 
     run_available(closed.writeStream.outputMode("append").foreachBatch(score_batch), checkpoint)
 
@@ -120,5 +120,5 @@ def stream_score_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = workspace.new_folder(spark, "stream-windows")
     target, ckpt = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     stream_windows(spark, tables_dir, target, ckpt, current_route(spark, tables_dir), tables.read_models(spark, tables_dir), pattern="shot_changes*.parquet")
-    parts = sinks.read_parts(spark, target, RESULT_SCHEMA)
+    parts = keyed.read(spark, target)
     return parts if parts is not None else spark.createDataFrame([], RESULT_SCHEMA)

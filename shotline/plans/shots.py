@@ -12,7 +12,7 @@ from shotline.plans.sqlparts import (
     LATEST_LANDING_SQL,
     strip_sql,
 )
-from shotline.sources import sinks, tables, workspace
+from shotline.sources import keyed, tables, workspace
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,32 +30,23 @@ def labelled_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- ingest
-VERSION_COLS = ["landed_at", "_id"]
-
-
 def ingest(spark: SparkSession, tables_dir: str, target: str, since=None) -> int:
     """Upsert the landed pulls (optionally only those landed after ``since``) into the cleaned table.
 
     The newest landing of each shot wins; the landing time and id are kept as
     version columns so that a replayed or out-of-order pull never overwrites a
-    newer one. Returns the snapshot version written.
+    newer one. Returns the table's version.
     """
     raw = landed(spark, tables_dir)
     if since is not None:
         raw = raw.where(F.col("landed_at") > F.lit(since))
-    cols = ["machine", "product", "product_info", "shot_number", "ts"] + S.SENSORS
-    latest = clean.latest_landing(raw, VERSION_COLS + cols)
-    typed = clean.type_shots(latest.select("idx", *cols)).join(
-        latest.select(clean.parse_digits("idx").alias("idx"), *VERSION_COLS), on="idx"
-    )
-    return sinks.upsert(typed, target, key=["idx"], order=VERSION_COLS)
+    return keyed.upsert(clean.versioned_shots(raw), target, key=["shot_key"], order=clean.VERSION_COLS)
 
 
 def read_clean_table(spark: SparkSession, target: str) -> DataFrame:
-    snap = sinks.read_snapshot(spark, target)
-    if snap is None:
-        return spark.createDataFrame([], S.SHOT_SCHEMA)
-    return snap.select(*S.SHOT_COLUMNS)
+    """The cleaned shots as last committed; none when nothing has been ingested."""
+    rows = keyed.read(spark, target)
+    return spark.createDataFrame([], S.SHOT_SCHEMA) if rows is None else rows.select(*S.SHOT_COLUMNS)
 
 
 def ingest_shots(spark: SparkSession, tables_dir: str) -> DataFrame:

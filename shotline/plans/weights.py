@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shotline.operators import weights
-from shotline.sources import sinks, tables, workspace
+from shotline.sources import keyed, tables, workspace
 
 
 def weight_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,16 +21,16 @@ FROM w, a WHERE _time > m - INTERVAL 24 HOUR AND _time <= m GROUP BY 1, 2
 
 
 def land_weights(spark: SparkSession, tables_dir: str, target: str) -> int:
-    """Append the pivoted points that the weight table lacks; a repeated pull adds nothing."""
+    """Add the pivoted points to the weight table; a repeated pull adds nothing, and a later field completes its row."""
     wide = weights.pivot_fields(tables.read_weight_points(spark, tables_dir))
-    return sinks.insert_if_absent(wide, target, keys=["measurement", "time"])
+    return keyed.upsert(wide, target, key=["measurement", "time"], complete=True)
 
 
 def ingest_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight and tare side by side per scale and reading time, without duplicates."""
     target = workspace.new_folder(spark, "weights")
     land_weights(spark, tables_dir, target)
-    return sinks.read_parts(spark, target).select("measurement", "time", "weight", "tare")
+    return keyed.read(spark, target).select("measurement", "time", "weight", "tare")
 
 
 INGEST_WEIGHTS_SQL = """

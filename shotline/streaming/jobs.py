@@ -1,46 +1,44 @@
-"""Streaming jobs: keep the cleaned shot table current, and pass each shot to scoring once."""
+"""Streaming jobs: keep the shot and weight tables current, and pass each shot to scoring once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shotline import schema as S
-from shotline.operators import changes, clean
-from shotline.sources import sinks
+from shotline.operators import changes, clean, weights
+from shotline.sources import keyed
 from shotline.streaming.sources import read_stream, run_available
 
-VERSION_COLS = ["landed_at", "_id"]
 # Spark also drops rows exactly at the watermark; shot times are whole seconds
 LATENESS = "30 minutes 1 second"
 
 
-def clean_batch(batch: DataFrame) -> DataFrame:
-    """The newest landing per shot in one micro-batch, typed, with its version columns."""
-    cols = ["machine", "product", "product_info", "shot_number", "ts"] + S.SENSORS
-    latest = clean.latest_landing(batch, VERSION_COLS + cols)
-    return latest.select(*clean.typed_shot_columns(), *VERSION_COLS)
-
-
 def stream_clean_shots(spark: SparkSession, source: str, target: str, checkpoint: str, pattern: str | None = None, files_per_batch: int | None = None) -> None:
-    """Upsert every micro-batch of landed pulls into the cleaned snapshot table at ``target``.
+    """Upsert every micro-batch of landed pulls into the cleaned table at ``target``.
 
-    Snapshot ``n`` is batch ``n`` merged into the newest snapshot before it;
-    newer landings win by (landed_at, _id), so replays and restarts leave the
-    table unchanged.
+    Newer landings win by (landed_at, _id), and the table remembers the last
+    batch of each checkpoint, so replays and restarts leave it unchanged.
     """
     rows = clean.drop_header_echo(read_stream(spark, source, S.LANDED_SCHEMA, pattern, files_per_batch))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(clean_batch(batch), target, key=["idx"], version=batch_id, order=VERSION_COLS)
+        keyed.upsert(clean.versioned_shots(batch), target, key=["shot_key"], order=clean.VERSION_COLS, batch=(checkpoint, batch_id))
 
     run_available(rows.writeStream.foreachBatch(upsert_batch), checkpoint)
 
 
-def read_clean(spark: SparkSession, target: str) -> DataFrame:
-    snap = sinks.read_snapshot(spark, target)
-    if snap is None:
-        return spark.createDataFrame([], S.SHOT_SCHEMA)
-    return snap.select(*S.SHOT_COLUMNS)
+def stream_clean_weights(spark: SparkSession, source: str, target: str, checkpoint: str, pattern: str | None = None, files_per_batch: int | None = None) -> None:
+    """Upsert every micro-batch of point pulls into the weight table at ``target``.
+
+    A point's weight and tare can come in different pulls, in either order:
+    the later one completes the row and blanks nothing.
+    """
+    points = read_stream(spark, source, S.WEIGHT_POINTS_SCHEMA, pattern, files_per_batch)
+
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(weights.pivot_fields(batch), target, key=["measurement", "time"], complete=True, batch=(checkpoint, batch_id))
+
+    run_available(points.writeStream.foreachBatch(upsert_batch), checkpoint)
 
 
 def stream_score_once(spark: SparkSession, source: str, target: str, checkpoint: str, pattern: str | None = None, files_per_batch: int | None = None, lateness: str = LATENESS) -> None:
@@ -56,13 +54,13 @@ def stream_score_once(spark: SparkSession, source: str, target: str, checkpoint:
 
     def insert_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("idx", "ts", F.col("msg_offset").alias("first_offset"))
-        sinks.insert_if_absent(rows, target, keys=["idx"], batch=batch_id, order=["first_offset"])
+        keyed.insert_if_absent(rows, target, ["idx"], order=["first_offset"], batch=(checkpoint, batch_id))
 
     run_available(on_time.writeStream.foreachBatch(insert_batch), checkpoint)
 
 
 def read_scored(spark: SparkSession, target: str) -> DataFrame:
-    parts = sinks.read_parts(spark, target)
+    parts = keyed.read(spark, target)
     if parts is None:
         return spark.createDataFrame([], "idx bigint, ts timestamp, first_offset bigint")
     return parts.select("idx", "ts", "first_offset")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shotline.functions.text import expand_k, parse_decimal
 from shotline.operators import clean, detect, ledger, reports, runs, scale, series, stats
-from shotline.sources import sinks
 
 
 def test_machine_cohorts(spark):
@@ -35,25 +34,6 @@ def test_quantile_fence_drops_only_the_outlier(spark):
     assert kept == set(range(1, 101))
 
 
-def test_upsert_keeps_unsupplied_columns(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
-    sinks.upsert(spark.createDataFrame([(1, 1, 2)], "k long, a int, b int"), target, key=["k"])
-    sinks.upsert(spark.createDataFrame([(1, None), (2, 5)], "k long, a int"), target, key=["k"])
-    rows = sorted(tuple(r) for r in sinks.read_snapshot(spark, target).select("k", "a", "b").collect())
-    assert rows == [(1, None, 2), (2, 5, None)]
-    # the same version again changes nothing
-    sinks.upsert(spark.createDataFrame([(1, 9)], "k long, a int"), target, key=["k"], version=1)
-    assert sorted(tuple(r) for r in sinks.read_snapshot(spark, target).select("k", "a", "b").collect()) == rows
-
-
-def test_insert_if_absent_is_idempotent(spark):
-    target = os.path.join(tempfile.mkdtemp(prefix="insert-"), "t")
-    sinks.insert_if_absent(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), target, ["k"], batch=0)
-    sinks.insert_if_absent(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), target, ["k"], batch=1)
-    sinks.insert_if_absent(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), target, ["k"], batch=1)
-    assert sorted(tuple(r) for r in sinks.read_parts(spark, target).collect()) == [(1, "a"), (2, "b"), (3, "d")]
-
-
 def test_ranks_share_ties(spark):
     base = dt.datetime(2026, 5, 1)
     rows = []

@@ -6,9 +6,9 @@ import tempfile
 import pandas as pd
 from pyspark.sql import Window, functions as F
 
-from shotline.operators import changes, clean
+from shotline.operators import changes, clean, weights
 from shotline.plans import shots as shot_jobs
-from shotline.sources import sinks, tables
+from shotline.sources import keyed, tables
 from shotline.streaming import jobs
 
 
@@ -38,7 +38,7 @@ def test_clean_stream_equals_batch_across_restart(spark, odd):
     for p in sorted(os.listdir(src))[3:]:
         os.symlink(os.path.join(src, p), os.path.join(first, p))
     jobs.stream_clean_shots(spark, first + "/*", target, ckpt, files_per_batch=1)
-    got = jobs.read_clean(spark, target)
+    got = shot_jobs.read_clean_table(spark, target)
     want = shot_jobs.shots(spark, odd)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -49,12 +49,13 @@ def test_clean_batch_replay_changes_nothing(spark, odd):
     target = os.path.join(base, "t")
     raw = clean.drop_header_echo(tables.read_landed(spark, odd))
 
-    sinks.upsert(jobs.clean_batch(raw), target, key=["idx"], version=0, order=jobs.VERSION_COLS)
-    before = _as_set(jobs.read_clean(spark, target))
+    upsert = lambda rows: keyed.upsert(clean.versioned_shots(rows), target, key=["shot_key"], order=clean.VERSION_COLS)
+    upsert(raw)
+    before = _as_set(shot_jobs.read_clean_table(spark, target))
     # an old batch processed again as a later batch must not overwrite newer landings
     old = raw.where(F.col("landed_at") == raw.agg(F.min("landed_at")).first()[0])
-    sinks.upsert(jobs.clean_batch(old), target, key=["idx"], version=1, order=jobs.VERSION_COLS)
-    assert _as_set(jobs.read_clean(spark, target)) == before
+    upsert(old)
+    assert _as_set(shot_jobs.read_clean_table(spark, target)) == before
 
 
 def _late_rule(spark, tables_dir):
@@ -84,3 +85,18 @@ def test_score_once_stream(spark, odd):
         g = known.get_group(r.idx)
         assert r.first_offset in set(g["msg_offset"])
         assert r.ts == g.loc[g["msg_offset"] == r.first_offset, "ts"].iloc[0]
+
+
+def test_weight_stream_completes_points_across_a_restart(spark, odd):
+    src, base = tempfile.mkdtemp(prefix="points-"), tempfile.mkdtemp(prefix="weights-")
+    points = tables.read_weight_points(spark, odd)
+    # each field of a point comes in a pull of its own
+    for i, field in enumerate(["Tare", "Weight"]):
+        points.where(F.col("_field") == field).coalesce(1).write.parquet(os.path.join(src, f"pull-{i}"))
+    target, ckpt = os.path.join(base, "t"), os.path.join(base, "c")
+    jobs.stream_clean_weights(spark, src + "/pull-0", target, ckpt, files_per_batch=1)
+    first = keyed.read(spark, target)
+    assert first.where("weight IS NOT NULL").count() == 0
+    jobs.stream_clean_weights(spark, src + "/pull-*", target, os.path.join(base, "c2"), files_per_batch=1)
+    got, want = keyed.read(spark, target), weights.pivot_fields(points)
+    assert _as_set(got.select("measurement", "time", "weight", "tare")) == _as_set(want)
