@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from shotline import schema as S
 from shotline.operators import changes, clean, detect, registry, reports
 from shotline.plans.label import change_shots
 from shotline.plans.shots import shots
 from shotline.sources import keyed, tables, workspace
+from shotline.sources.workspace import cut_lineage
 from shotline.streaming.sources import read_stream, run_available
 
 RESULT_SCHEMA = T.StructType(
@@ -26,10 +28,10 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def current_route(spark: SparkSession, tables_dir: str) -> str | None:
-    """'main' or 'vari' from the most frequent product of the last seven days; None without shots."""
+def current_route(spark: SparkSession, tables_dir: str, as_of: Column | None = None) -> str | None:
+    """'main' or 'vari' from the most frequent product of the seven days before ``as_of`` (default: the newest shot); None without shots."""
     s = clean.with_stripped_product(shots(spark, tables_dir))
-    row = reports.route(s, reports.as_of_after_latest(s)).first()
+    row = reports.route(s, reports.as_of_after_latest(s) if as_of is None else as_of).first()
     return None if row is None else row["route"]
 
 
@@ -62,15 +64,37 @@ def change_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out if out is not None else spark.createDataFrame([], RESULT_SCHEMA)
 
 
+def score_moment(spark: SparkSession, tables_dir: str, as_of: dt.datetime, primary: str, replica: str) -> int:
+    """One scheduled run: score the shots of the 30 minutes up to ``as_of`` (UTC) and replicate what is new.
+
+    The run knows only what there was at ``as_of``: the messages received and
+    the model versions published by then. Results are inserted once per shot,
+    so overlapping and repeated runs add nothing. Returns the number of shots
+    scored.
+    """
+    moment = F.timestamp_micros(F.lit(round(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)))
+    messages = changes.decode_changes(tables.read_changes(spark, tables_dir).where(F.col("msg_ts") <= moment))
+    recent = messages.where(F.col("idx").isNotNull() & reports.in_lookback(F.col("ts"), moment, "30m"))
+    newest = recent.groupBy("idx").agg(F.max_by(F.struct(*S.SHOT_COLUMNS), "msg_offset").alias("shot")).select("shot.*")
+    models = tables.read_models(spark, tables_dir).where(F.col("inserted_time").isNull() | (F.col("inserted_time") <= moment))
+    scored = score_frame(newest, current_route(spark, tables_dir, moment), models)
+    if scored is None:
+        return 0
+    scored = cut_lineage(scored)
+    keyed.insert_if_absent(scored, primary, ["idx"], order=["ts"])
+    keyed.replicate(scored, replica, ["idx"])
+    return scored.count()
+
+
 def score_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each shot's result once in the result table, replicate new results, return the result table."""
+    """The scheduled runs at the newest shot and a quarter of an hour before it, into a fresh result table, which is returned."""
     base = workspace.new_folder(spark, "scores")
     primary, replica = os.path.join(base, "primary"), os.path.join(base, "replica")
-    results = change_scores(spark, tables_dir)
-    keyed.insert_if_absent(results, primary, ["idx"], order=["ts"])
+    newest = shots(spark, tables_dir).agg(F.unix_seconds(F.max("ts"))).first()[0]
+    for minutes in (15, 0) if newest is not None else ():
+        score_moment(spark, tables_dir, dt.datetime.fromtimestamp(newest - 60 * minutes, dt.timezone.utc), primary, replica)
     stored = keyed.read(spark, primary)
-    keyed.replicate(stored, replica, ["idx"])
-    return stored
+    return spark.createDataFrame([], RESULT_SCHEMA) if stored is None else stored
 
 
 def replicate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
