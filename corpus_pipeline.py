@@ -4,23 +4,42 @@ Each stage takes the documents that the one before it kept. ``run`` writes the
 result of every stage to the shared folder and reads it again, so a lost
 executor never sends the work back to an earlier stage. All stages but the
 last return documents with all their columns.
+
+A stage's result still reads its working tables, which are deleted when the
+next stage begins. So store the result of a stage before calling another one.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotline.llm import contamination, identity, packing, queries, similarity, toxicity
-from shotline.llm.storage import stored
+from shotline.llm.storage import listed, remove, stored
 from shotline.llm.tokens import read_definition
 from shotline.sources.tables import read_table, table_path
 
 
 ROW = "__row"
 
+#: Working tables of the stage that ran last.
+_working: list[str] = []
+
+
+def _stage(function):
+    """Delete what the stage before left behind, then run this one."""
+
+    @functools.wraps(function)
+    def run(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        remove(spark, _working)
+        with listed(_working):
+            return function(spark, docs, tables)
+
+    return run
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Documents with a number of their own each, since ids can be missing or repeated."""
@@ -38,6 +57,7 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, first: Column) -> DataFrame
     return _without(rows, members.join(stays, ROW, "left_anti"))
 
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that score below 0.3, by a lexicon learned from the labelled ones."""
     labels = read_table(spark, table_path(tables, "labels")).where(~queries.held_out_labels())
@@ -45,6 +65,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return docs.where(score("text") < 0.3)
 
 
+@_stage
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
     rows = _numbered(docs)
@@ -52,6 +73,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return _one_of_each(rows, groups, F.max(F.struct("doc_id", ROW)))
 
 
+@_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     rows = _numbered(docs)
@@ -59,6 +81,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     return _one_of_each(rows, groups, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)))
 
 
+@_stage
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without any passage of ten words from the benchmark."""
     benchmark = read_table(spark, table_path(tables, "benchmark"))
@@ -67,6 +90,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
     return _without(rows, found.select(F.col("doc_id").alias(ROW)))
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     tokenizer = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -84,7 +108,11 @@ STAGES = [
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
-    docs = read_table(spark, table_path(tables, "documents"))
+    docs, results = read_table(spark, table_path(tables, "documents")), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        before, results = results, []
+        with listed(results):
+            docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        remove(spark, before)
+    remove(spark, _working)
     return docs

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shotline.sources.workspace import new_folder
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet and read it back.
@@ -14,5 +20,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     did it, and rows keep the numbers that they got on the way.
     """
     path = new_folder(df.sparkSession, purpose)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def listed(made: list[str]) -> Iterator[None]:
+    """Add the folders of all tables that are stored inside the block to ``made``."""
+    before = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(before)
+
+
+def remove(spark: SparkSession, made: list[str]) -> None:
+    """Delete tables listed by ``listed`` and empty the list."""
+    while made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -35,3 +35,19 @@ def test_only_rows_with_a_benchmark_passage_go(spark, tmp_path):
     rows = [(1, f"so {passage}"), (1, "clean"), (None, passage), (None, "clean too")]
     found = kept(pipeline.drop_benchmark_passages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)))
     assert found == Counter([(1, "clean"), (None, "clean too")])
+
+
+def test_a_run_ends_in_packed_pieces_and_leaves_only_its_result(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr("shotline.sources.workspace.checkpoint_root", lambda _: str(tmp_path))
+    packed = pipeline.run(spark, sf001)
+    pieces = packed.select("doc_id", "piece").collect()
+    assert len(pieces) == len(set(pieces)) > 0
+    left = {path.name.rsplit("-", 1)[0] for path in (tmp_path / "shotline").iterdir()}
+    assert left - {"package"} == {"packing"}
+
+
+def test_toxic_documents_go(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    left = {row["doc_id"] for row in pipeline.drop_toxic(spark, docs, sf01).select("doc_id").collect()}
+    toxic, clean = ({row["doc_id"] for row in labels.where(f"toxic = {x}").collect()} for x in (1, 0))
+    assert len(left & toxic) < 0.2 * len(toxic) and len(left & clean) > 0.9 * len(clean)
