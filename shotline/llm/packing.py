@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition)
         for batch in batches:
-            for first, last in pieces(batch.column(1), 1 << 22):
+            for first, last in pieces(batch.column(1), 1 << 21):
                 ids, bounds = coder.encode(batch.column(1).slice(first, last - first), end_id)
                 count = -(-np.diff(bounds) // capacity)
                 row = np.repeat(np.arange(last - first), count)

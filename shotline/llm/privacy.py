@@ -1,12 +1,14 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words adjust the score.
 
-Everything is a column expression. A pattern's matches come as strings; since
-no pattern looks outside its match, the next match is the first place where
-its string occurs after the one before, which gives the positions.
+Everything is a column expression. A pattern's matches come as strings, and the
+same pattern splits the text into what lies between them; the lengths of both
+add up to the positions. Work grows with the length of a text, also where one
+holds very many matches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -113,22 +115,50 @@ MORE = (
 )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _sums_before(sizes: Column, block: int = 256) -> Column:
+    """For each of the sizes, the sum of those before it.
+
+    Arrays are copied when they grow, so short blocks are summed on their own
+    and then put behind each other.
+    """
+    none = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+    add = lambda done, size: F.struct((done["sum"] + size).alias("sum"), F.concat(done["before"], F.array(done["sum"])).alias("before"))
+    put = lambda done, part: F.struct(
+        (done["sum"] + part["sum"]).alias("sum"), F.concat(done["before"], F.transform(part["before"], lambda x: x + done["sum"])).alias("before")
+    )
+    blocks = F.transform(F.sequence(F.lit(1), F.size(sizes), F.lit(block)), lambda first: F.aggregate(F.slice(sizes, first, block), none, add))
+    return F.aggregate(blocks, none, put, lambda done: done["before"])
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """All matches of a kind that pass its check, as structs with positions from 0 in code points."""
-    state = F.struct(F.lit(1).alias("next"), F.array().cast(SPAN).alias("spans"))
-
-    def add(done: Column, match: Column) -> Column:
-        start = F.call_function("locate", match, text, done["next"])
-        end = start + F.length(match)
-        before = F.lower(F.substring(text, F.greatest(F.lit(1), start - CONTEXT_CHARS), F.least(F.lit(CONTEXT_CHARS), start - 1)))
-        near = reduce(lambda a, b: a | b, (before.contains(w) for w in kind.near), F.lit(False))
-        span = F.struct(F.lit(kind.name).alias("kind"), (start - 1).alias("start"), (end - 1).alias("end"), (F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)).alias("score"))
-        good = kind.check(match) if kind.check else F.lit(True)
-        return F.struct(end.alias("next"), F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    found = F.aggregate(matches, state, add, lambda done: done["spans"])
-    return F.when(text.contains(kind.needs), found).otherwise(F.array().cast(SPAN)) if kind.needs else found
+    last = lambda part: F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+    def piece(before: Column, match: Column) -> Column:
+        return F.struct(match.alias("match"), F.length(before).alias("lead"), F.length(match).alias("size"), last(before).alias("before"), last(F.concat(before, match)).alias("end"))
+
+    def span(found: Column, piece: Column, i: Column) -> Column:
+        start = found["at"][i] + piece["lead"]
+        # no match is shorter than five signs, so eight pieces hold all of the context
+        earlier = F.transform(F.slice(found["pieces"], F.greatest(F.lit(1), i - 7), F.least(F.lit(8), i)), lambda x: x["end"])
+        context = F.lower(last(F.concat(F.array_join(earlier, ""), piece["before"])))
+        near = reduce(lambda a, b: a | b, (context.contains(w) for w in kind.near), F.lit(False))
+        return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + piece["size"]).alias("end"), (F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)).alias("score"))
+
+    def located(matches: Column) -> Column:
+        pieces = F.slice(F.zip_with(F.split(text, kind.pattern, -1), matches, piece), 1, F.size(matches))
+        placed = _let(pieces, lambda p: F.struct(p.alias("pieces"), _let(F.transform(p, lambda x: x["lead"] + x["size"]), lambda sizes: _sums_before(sizes)).alias("at")))
+        checked = lambda found: F.transform(found["pieces"], lambda x, i: F.when(kind.check(x["match"]) if kind.check else F.lit(True), span(found, x, i)))
+        return F.array_compact(_let(placed, checked))
+
+    none = F.array().cast(SPAN)
+    found = _let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda matches: F.when(F.size(matches) > 0, located(matches)).otherwise(none))
+    return F.when(text.contains(kind.needs), found).otherwise(none) if kind.needs else found
 
 
 def personal_data(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:

@@ -140,7 +140,7 @@ def write_sequences(docs: DataFrame, definition: str, end_id: int, length: int =
         part = TaskContext.get().partitionId()
         uri = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            for first, last in pieces(batch.column(1), 1 << 22):
+            for first, last in pieces(batch.column(1), 1 << 21):
                 if writer is None:
                     system, path = fs.FileSystem.from_uri(uri)
                     system.create_dir(path.rpartition("/")[0])

@@ -32,7 +32,7 @@ class Encoder:
 
     LATIN = range(0x250)
 
-    def __init__(self, definition: str, remembered: int = 300_000):
+    def __init__(self, definition: str, remembered: int = 100_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -1,5 +1,6 @@
 """The stages drop exactly the rows that they reject, whatever the ids of the documents are."""
 
+import os
 from collections import Counter
 
 import corpus_pipeline as pipeline
@@ -46,8 +47,10 @@ def test_a_run_ends_in_packed_pieces_and_leaves_only_its_result(spark, sf001, tm
     assert left - {"package"} == {"packing"}
 
 
-def test_toxic_documents_go(spark, sf01):
-    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
-    left = {row["doc_id"] for row in pipeline.drop_toxic(spark, docs, sf01).select("doc_id").collect()}
+def test_toxic_documents_go(spark):
+    # the smaller tables have too few toxic texts to learn from
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    left = {row["doc_id"] for row in pipeline.drop_toxic(spark, docs, tables).select("doc_id").collect()}
     toxic, clean = ({row["doc_id"] for row in labels.where(f"toxic = {x}").collect()} for x in (1, 0))
     assert len(left & toxic) < 0.2 * len(toxic) and len(left & clean) > 0.9 * len(clean)
