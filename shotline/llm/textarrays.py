@@ -86,15 +86,19 @@ def _byte_values(keep: bytes) -> np.ndarray:
 
 
 _POWERS: dict[int, np.ndarray] = {}
+_KEPT_POWERS = 1 << 20
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    """base ** 0, 1, 2 ... modulo 2 ** 64."""
-    if base not in _POWERS or len(_POWERS[base]) < count:
-        steps = np.full(max(count, 1 << 20), base, dtype=np.uint64)
-        steps[0] = 1
-        _POWERS[base] = np.multiply.accumulate(steps)
-    return _POWERS[base]
+    """base ** 0, 1, 2 ... modulo 2 ** 64; only those that most batches need stay in memory."""
+    if count <= _KEPT_POWERS and base in _POWERS:
+        return _POWERS[base]
+    steps = np.full(max(count, _KEPT_POWERS), base, dtype=np.uint64)
+    steps[0] = 1
+    steps = np.multiply.accumulate(steps)
+    if count <= _KEPT_POWERS:
+        _POWERS[base] = steps
+    return steps
 
 
 def word_starts(data: np.ndarray, bounds: np.ndarray, keep: np.ndarray, also: np.ndarray | None = None) -> np.ndarray:
