@@ -44,8 +44,3 @@ SHOT_LABELS_SQL = (
 )
 
 AS_OF_SQL = "(SELECT date_trunc('day', max(ts)) + INTERVAL 1 DAY FROM shots)"
-
-COHORT_SHOTS_SQL = (
-    "SELECT *, CASE WHEN machine = '' THEN 25 ELSE 6 END AS cohort FROM shots "
-    "WHERE machine IS NULL OR machine NOT IN ('7', '6i')"
-)

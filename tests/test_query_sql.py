@@ -36,7 +36,7 @@ def test_matches_sql(spark, request, name, which):
     assert_same(fn(spark, tables_dir), sql, tables_dir)
 
 
-from shotline.plans import ledger, prepare, series, weights
+from shotline.plans import ledger, prepare, series, streams, weights
 
 MORE = {
     "standardize_shots": (prepare.standardize_shots, prepare.STANDARDIZE_SHOTS_SQL),
@@ -59,6 +59,7 @@ MORE = {
     "defect_correlations": (ledger.defect_correlations, ledger.DEFECT_CORRELATIONS_SQL),
     "weight_last_day": (weights.weight_last_day, weights.WEIGHT_LAST_DAY_SQL),
     "ingest_weights": (weights.ingest_weights, weights.INGEST_WEIGHTS_SQL),
+    "stream_clean_weights": (streams.stream_clean_weights, streams.STREAM_CLEAN_WEIGHTS_SQL),
 }
 
 
