@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Files of ``folder`` (optionally only those matching ``pattern``) as a stream with a declared schema."""
+    """Files of ``folder`` as a stream with a declared schema.
+
+    With ``pattern``, only the entries of ``folder`` that match it: files, or
+    tables that are folders of files.
+    """
     reader = spark.readStream.format(fmt).schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(f"{folder}/{pattern}" if pattern else folder)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Window, functions as F
 
 from shotline.operators import changes, clean, weights
-from shotline.plans import shots as shot_jobs
+from shotline.plans import shots as shot_jobs, streams
 from shotline.sources import keyed, tables
 from shotline.streaming import jobs
 
@@ -100,3 +100,11 @@ def test_weight_stream_completes_points_across_a_restart(spark, odd):
     jobs.stream_clean_weights(spark, src + "/pull-*", target, os.path.join(base, "c2"), files_per_batch=1)
     got, want = keyed.read(spark, target), weights.pivot_fields(points)
     assert _as_set(got.select("measurement", "time", "weight", "tare")) == _as_set(want)
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, odd, tmp_path):
+    for name, read in (("weight_points", tables.read_weight_points), ("molding_landed", tables.read_landed), ("shot_changes", tables.read_changes)):
+        read(spark, odd).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert _as_set(streams.stream_clean_weights(spark, str(tmp_path))) == _as_set(streams.stream_clean_weights(spark, odd)) != []
+    assert streams.stream_clean_shots(spark, str(tmp_path)).count() == streams.stream_clean_shots(spark, odd).count() > 0
+    assert streams.stream_score_once(spark, str(tmp_path)).count() == streams.stream_score_once(spark, odd).count() > 0
