@@ -5,10 +5,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shotline.llm import queries, scoring
+from shotline.llm import attention, queries, scoring
 
 
 def expected(rows):
@@ -36,3 +37,12 @@ def test_base_scores_equal_those_worked_out_by_hand(spark, odd_texts, tmp_path):
 def test_an_empty_table_has_no_scores(spark, tokenizer):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert scoring.log_probabilities(empty, F.lit(True), tokenizer).collect() == []
+
+
+def test_probabilities_are_those_that_training_sees():
+    random = np.random.default_rng(1)
+    model = attention.Model(50, seed=2)
+    model.set_experts(random.uniform(0, 9, (50, attention.EXPERTS)).astype(np.float32))
+    made = attention.windows(random.integers(0, 48, 130), np.array([0, 70, 70, 130]), 49)
+    _, p, *_ = model.explain(made, slice(None))
+    assert np.allclose(model.probabilities(made.inputs, made.targets, made.scored), p, rtol=1e-4)
