@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from shotline.llm import attention, queries, scoring
 
@@ -46,3 +46,16 @@ def test_probabilities_are_those_that_training_sees():
     made = attention.windows(random.integers(0, 48, 130), np.array([0, 70, 70, 130]), 49)
     _, p, *_ = model.explain(made, slice(None))
     assert np.allclose(model.probabilities(made.inputs, made.targets, made.scored), p, rtol=1e-4)
+
+
+def test_attention_learns_from_every_text(spark, tokenizer):
+    docs = spark.range(6000).withColumn("place", F.row_number().over(Window.orderBy(F.xxhash64("id"), "id")))
+    # all four pairs are equally frequent in the first third; only the others show what belongs together
+    first = F.when(F.col("place") % 2 == 0, "north").otherwise("south")
+    belongs = F.when(F.col("place") > 2000, F.col("place") % 2 == 0).otherwise(F.col("place") % 4 < 2)
+    text = F.concat(first, F.when(belongs, " pole").otherwise(" wind"))
+    asked = spark.createDataFrame([(-1, "north pole"), (-2, "north wind")], "doc_id long, text string")
+    docs = docs.select(F.col("id").alias("doc_id"), text.alias("text")).union(asked)
+    found = {r["doc_id"]: r["score"] for r in scoring.log_probabilities(docs, F.col("doc_id") >= 0, tokenizer).where("held_out").collect()}
+    # 2,500 texts against 500: a factor of five, of which a good part is found
+    assert found[-1] - found[-2] > math.log10(2.5)
