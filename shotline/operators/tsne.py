@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Groups up to this size sum all pairs, which costs less there than a tree.
-ALL_PAIRS = 1000
+ALL_PAIRS = 3000
 
 
 def _nearest(x: np.ndarray, k: int, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
@@ -84,13 +84,18 @@ def repulsion(y: np.ndarray, theta: float = 0.5) -> tuple[np.ndarray, float]:
     n = len(y)
     push, total = np.empty_like(y), -float(n)
     if n <= ALL_PAIRS:
-        sq = (y * y).sum(axis=1)
-        for at in range(0, n, 256):
-            some = slice(at, at + 256)
-            q = 1.0 / (1.0 + np.maximum(sq[some, None] + sq - 2 * y[some] @ y.T, 0.0))
+        sq, one = (y * y).sum(axis=1), np.ones(n)
+        # one product gives 1 + distance ** 2 of all pairs, another both sums over them;
+        # rounding to single precision is far below what the tree leaves out
+        left, right, sums = (a.astype(np.float32) for a in (np.column_stack([y, sq, one]), np.stack([-2 * y[:, 0], -2 * y[:, 1], one, sq + 1.0]), np.column_stack([y, one])))
+        for at in range(0, n, 64):
+            some = slice(at, at + 64)
+            q = left[some] @ right
+            np.reciprocal(q, out=q)
             total += float(q.sum())
             q *= q
-            push[some] = y[some] * q.sum(axis=1)[:, None] - q @ y
+            made = q @ sums
+            push[some] = y[some] * made[:, 2:] - made[:, :2]
         return push, total
     side, levels = _quadtree(y)
     push[:] = 0
@@ -127,10 +132,13 @@ def tsne(x: np.ndarray, perplexity: float = 10.0, iters: int = 500, seed: int =
     y = np.random.default_rng(seed).normal(0, 1e-4, (n, 2))
     update, gains = np.zeros_like(y), np.ones_like(y)
     rate = max(n / exaggeration / 4.0, 50.0)
+    # pairs are in the order of their rows, and every row has some
+    many = np.bincount(row, minlength=n)
+    begin = np.cumsum(many) - many
     for it in range(iters):
-        away = y[row] - y[column]
-        pull = p * (exaggeration if it < early else 1.0) / (1.0 + (away**2).sum(axis=1))
-        pull = np.column_stack([np.bincount(row, pull * away[:, axis], n) for axis in (0, 1)])
+        away = [np.repeat(at, many) - at[column] for at in np.ascontiguousarray(y.T)]
+        pull = p * (exaggeration if it < early else 1.0) / (1.0 + away[0] * away[0] + away[1] * away[1])
+        pull = np.column_stack([np.add.reduceat(pull * axis, begin) for axis in away])
         push, total = repulsion(y)
         grad = 4.0 * (pull - push / max(total, 1e-12))
         gains = np.where(np.sign(grad) != np.sign(update), gains + 0.2, gains * 0.8).clip(0.01)

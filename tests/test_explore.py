@@ -1,6 +1,7 @@
 """Thousands-suffix reading, t-SNE neighbourhoods and the exploration export."""
 
 import numpy as np
+import pytest
 
 from shotline.functions.text import expand_k
 from shotline.operators import tsne
@@ -36,6 +37,24 @@ def test_the_tree_sums_what_all_pairs_sum(monkeypatch):
     assert np.linalg.norm(push - exact) < 0.03 * np.linalg.norm(exact)
 
 
+@pytest.mark.parametrize("all_pairs,error", [(0, 0.03), (3000, 0.001)])
+def test_repulsion_is_that_of_a_plain_sum(monkeypatch, all_pairs, error):
+    rng = np.random.default_rng(4)
+    y = np.vstack([rng.normal(-60, 2, (900, 2)), rng.normal(60, 9, (600, 2)), np.zeros((20, 2))])
+    away = y[:, None] - y
+    q = 1 / (1 + (away**2).sum(axis=2))
+    want = (q[..., None] ** 2 * away).sum(axis=1)
+    monkeypatch.setattr(tsne, "ALL_PAIRS", all_pairs)
+    push, total = tsne.repulsion(y)
+    assert abs(total / (q.sum() - len(y)) - 1) < error
+    assert np.linalg.norm(push - want) < error * np.linalg.norm(want)
+
+
+def test_a_busy_day_sums_its_pairs_without_a_tree(monkeypatch):
+    monkeypatch.delattr(tsne, "_quadtree")
+    assert tsne.repulsion(np.random.default_rng(5).normal(0, 9, (1400, 2)))[0].shape == (1400, 2)
+
+
 def test_a_long_machine_day_keeps_its_neighbours():
     # 1,450 shots in 29 groups of 50, as one machine makes them on a busy day
     rng = np.random.default_rng(3)
